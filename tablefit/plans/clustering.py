@@ -345,3 +345,58 @@ def expand_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return pts.where(F.size("coords") == 2).select(
         "point_id", "dataset_id", F.col("coords")[0].alias("x0"), F.col("coords")[1].alias("x1"))
 
+
+
+# DuckDB SQL stating what the single-pass clustering queries return.
+
+_CLEAN_POINTS = """
+WITH pts AS (
+  SELECT p.point_id, p.dataset_id, p.coords
+  FROM (SELECT * FROM cluster_points
+        QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY loaded_at DESC) = 1) p
+  JOIN datasets d USING (dataset_id)
+  WHERE d.kind = 'blobs' AND coalesce(len(p.coords) = d.n_features, false)
+    AND coalesce(list_bool_and(list_transform(p.coords, lambda v: coalesce(isfinite(v), false))), false)
+)
+"""
+
+_ASSIGNED = _CLEAN_POINTS + """
+, dist AS (
+  SELECT c.start_id, p.point_id, c.cluster,
+         sqrt(list_sum(list_transform(list_zip(p.coords, c.centroid),
+                                      lambda q: (q[1] - q[2]) * (q[1] - q[2]))) / len(p.coords)) AS d
+  FROM pts p JOIN centroid_starts c USING (dataset_id)
+), per_point AS (
+  SELECT start_id, point_id, list(d ORDER BY cluster) AS distances FROM dist GROUP BY 1, 2
+), assigned AS (
+  SELECT start_id, point_id, distances,
+         (list_position(distances, list_min(distances)) - 1)::INTEGER AS cluster
+  FROM per_point
+)
+"""
+
+CENTROID_DISTANCES_SQL = _ASSIGNED + "SELECT start_id, point_id, distances FROM assigned"
+
+ASSIGNED_CLUSTERS_SQL = _ASSIGNED + """
+SELECT start_id, point_id, cluster, 'centroid_' || cluster::VARCHAR AS new_centroid FROM assigned
+"""
+
+CLUSTER_MEMBERS_SQL = _ASSIGNED + """
+SELECT a.start_id, a.point_id, p.coords FROM assigned a JOIN pts p USING (point_id) WHERE a.cluster = 0
+"""
+
+OCCUPIED_CLUSTERS_SQL = _ASSIGNED + """
+SELECT start_id, cluster, min(point_id) AS first_point_id,
+       (row_number() OVER (PARTITION BY start_id ORDER BY min(point_id)) - 1)::INTEGER AS rank,
+       count(*)::BIGINT AS members
+FROM assigned GROUP BY start_id, cluster
+"""
+
+DENSITY_GRID_SQL = _CLEAN_POINTS + """
+SELECT dataset_id, floor(coords[1])::BIGINT AS cx, floor(coords[2])::BIGINT AS cy, count(*)::BIGINT AS points
+FROM pts WHERE len(coords) = 2 GROUP BY 1, 2, 3
+"""
+
+EXPANDED_FEATURES_SQL = _CLEAN_POINTS + """
+SELECT point_id, dataset_id, coords[1] AS x0, coords[2] AS x1 FROM pts WHERE len(coords) = 2
+"""

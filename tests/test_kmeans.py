@@ -103,3 +103,22 @@ def test_init_centroids_lie_in_box(spark, small_dir):
         for j, v in enumerate(r.centroid):
             lo, hi = box[(r.dataset_id, j)]
             assert lo <= v <= hi
+
+
+SQL_CASES = [
+    (clustering.centroid_distances, clustering.CENTROID_DISTANCES_SQL, ["start_id", "point_id"]),
+    (clustering.assign_clusters, clustering.ASSIGNED_CLUSTERS_SQL, ["start_id", "point_id"]),
+    (clustering.cluster_members, clustering.CLUSTER_MEMBERS_SQL, ["start_id", "point_id"]),
+    (clustering.occupied_clusters, clustering.OCCUPIED_CLUSTERS_SQL, ["start_id", "cluster"]),
+    (clustering.density_grid, clustering.DENSITY_GRID_SQL, ["dataset_id", "cx", "cy"]),
+    (clustering.expand_features, clustering.EXPANDED_FEATURES_SQL, ["point_id"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,key", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_matches_sql(spark, request, folder, query, sql, key):
+    from tests.compare import assert_same, duck_rows
+    from tests.conftest import duck
+    base = request.getfixturevalue(folder)
+    assert_same(query(spark, base), duck_rows(duck(base), sql), key=key)
