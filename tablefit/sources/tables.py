@@ -126,7 +126,12 @@ class Tables:
         raise AttributeError(name)
 
     def stream(self, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-        """The same table as a file stream with its declared schema."""
+        """The table as a file stream with its declared schema.
+
+        Every file named ``<name>*.parquet`` in the folder is an arrival: the
+        table itself and any slice added later.  Files are taken in arrival
+        (modification) order, ``max_files_per_trigger`` per micro-batch.
+        """
         return (self.spark.readStream.schema(SCHEMAS[name])
                 .option("maxFilesPerTrigger", max_files_per_trigger)
-                .parquet(table_path(self.base_dir, name)))
+                .parquet(os.path.join(self.base_dir, f"{name}*.parquet")))
