@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.operators.cleaning import bounded_broadcast
-from tablefit.operators.sampling import batch_positions, pool_index
+from tablefit.operators.sampling import BatchDraws, pool_index
 
 #: Largest pool (rows of one dataset) folded inside one task.
 LOCAL_POOL_MAX_ROWS = 2_000_000
@@ -86,8 +86,10 @@ def _fold_pool(pdf: pd.DataFrame) -> pd.DataFrame:
     X = np.vstack(pdf["features"].to_numpy())
     y = pdf["y"].to_numpy(dtype=np.float64)
 
+    draws = BatchDraws(p["seed"], p["n"], p["m"])
+
     def positions(s):
-        pos = batch_positions(p["seed"], s, p["n"], p["m"])
+        pos = draws.positions(s)
         return X[pos], y[pos]
 
     out: list = []
@@ -103,8 +105,9 @@ def _draws(blocks):
     for pdf in blocks:
         out = []
         for r in pdf.itertuples(index=False):
+            draws = BatchDraws(r.seed, r.n, r.m)
             for s in range(r.lo, r.hi):
-                pos = batch_positions(r.seed, s, r.n, r.m)
+                pos = draws.positions(s)
                 out.append(pd.DataFrame({"start_id": r.start_id, "dataset_id": r.dataset_id,
                                          "step": np.int32(s), "slot": np.arange(r.m, dtype=np.int32),
                                          "idx": pos.astype(np.int64)}))
