@@ -400,3 +400,21 @@ FROM pts WHERE len(coords) = 2 GROUP BY 1, 2, 3
 EXPANDED_FEATURES_SQL = _CLEAN_POINTS + """
 SELECT point_id, dataset_id, coords[1] AS x0, coords[2] AS x1 FROM pts WHERE len(coords) = 2
 """
+
+
+def kmeans_inertia_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per start and iteration: the mean squared rms distance of points to their assigned centroid.
+
+    This is the k-means objective (divided by the width) at each iteration's
+    assignment; Lloyd's iterations never increase it, so a rise flags a bug or
+    bad input.  One projection over points joined to the broadcast centroid
+    history, then one grouped aggregate.
+    """
+    _, pts, runs = _full_runs(spark, base_dir)
+    hist = spark.createDataFrame(
+        [(r.start_id, r.dataset_id, it.number, it.used.tolist()) for r in runs for it in r.iterations],
+        "start_id long, dataset_id long, iteration int, cents array<array<double>>")
+    d = F.array_min(distances(F.col("coords"), F.col("cents")))
+    return (pts.join(bounded_broadcast(hist), "dataset_id")
+            .groupBy("start_id", "iteration")
+            .agg(F.count(F.lit(1)).alias("points"), F.avg(d * d).alias("inertia")))

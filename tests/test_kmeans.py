@@ -122,3 +122,13 @@ def test_matches_sql(spark, request, folder, query, sql, key):
     from tests.conftest import duck
     base = request.getfixturevalue(folder)
     assert_same(query(spark, base), duck_rows(duck(base), sql), key=key)
+
+
+def test_inertia_never_rises(spark, mid_dir):
+    hist = {}
+    for r in clustering.kmeans_inertia_history(spark, mid_dir).collect():
+        hist.setdefault(r.start_id, {})[r.iteration] = r.inertia
+    assert hist
+    for its in hist.values():
+        vals = [its[i] for i in sorted(its)]
+        assert all(b <= a * (1 + 1e-12) + 1e-12 for a, b in zip(vals, vals[1:])), vals
