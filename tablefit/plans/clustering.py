@@ -5,7 +5,7 @@ aggregate); the driver only receives at most k rows per start and renumbers
 them.  The next iteration is planned from the same persisted points with new
 centroid literals, so lineage stays one iteration deep.
 
-Numbering follows the project's rule: after an update, occupied clusters are
+Numbering rule: after an update, occupied clusters are
 renumbered by their smallest member point_id, and unoccupied centroids are
 kept unchanged after them in their old order.  A run stops when no coordinate
 moves by more than 1e-12 * max(1, |old|) or after max_iter iterations.  The

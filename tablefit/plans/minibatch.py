@@ -1,4 +1,4 @@
-"""Mini-batch gradient descent, as the project trains: one random batch per step.
+"""Mini-batch gradient descent: one random batch of rows per step.
 
 Each step draws ``batch_size`` distinct rows of the start's dataset (by
 position, repeatable from the start's seed and the step), computes the

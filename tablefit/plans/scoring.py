@@ -148,7 +148,7 @@ def logistic_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def logistic_gradients(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Squared-error gradients the project descends, and the cross-entropy gradients."""
+    """Squared-error gradients (the default descent mode) and the cross-entropy gradients."""
     rows, starts = _logistic_rows(spark, base_dir)
     x = F.col("x")
     return per_start(rows, [F.avg(F.col("_se") * x).alias("grad_w"), F.avg("_se").alias("grad_b"),
