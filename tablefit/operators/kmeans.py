@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import argmin_first, rms_distance
+from tablefit.operators.cleaning import bounded_broadcast
 
 
 def distances(coords: Column, cents: Column) -> Column:
@@ -29,7 +30,7 @@ def assign(points: DataFrame, cents: DataFrame) -> DataFrame:
     ``cents`` holds (start_id, dataset_id, cents array<array<double>>) plus
     any extra columns; it must be small (one row per start).
     """
-    joined = points.join(F.broadcast(cents), "dataset_id")
+    joined = points.join(bounded_broadcast(cents), "dataset_id")
     return (joined.withColumn("distances", distances(F.col("coords"), F.col("cents")))
                   .withColumn("cluster", argmin_first(F.col("distances"))))
 

@@ -21,7 +21,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from tablefit.operators.cleaning import bounded_broadcast
 from tablefit.operators.sampling import BatchDraws, pool_index
 
@@ -200,7 +199,7 @@ def _fit_large(spark: SparkSession, pool: DataFrame, large: list, params_schema:
         drawn = block_df.mapInPandas(_draws, "start_id long, dataset_id long, step int, slot int, idx long")
         pdf = spark.createDataFrame(params, params_schema + ", lo int, hi int")
         batches = (drawn.join(pool.select("dataset_id", "idx", "features", "y"), ["dataset_id", "idx"])
-                   .join(F.broadcast(pdf.drop("dataset_id")), "start_id"))
+                   .join(bounded_broadcast(pdf.drop("dataset_id")), "start_id"))
         res = batches.groupBy("start_id").applyInPandas(_fold_drawn, STEP_SCHEMA).collect()
         for r in res:
             if not r["is_final"]:

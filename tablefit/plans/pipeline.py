@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.operators.cleaning import clean_features, clean_labelled, clean_points, clean_regression
+from tablefit.operators.cleaning import bounded_broadcast, clean_features, clean_labelled, clean_points, clean_regression
 from tablefit.operators.moments import dataset_moments
 from tablefit.operators.scoring import starts_of
 from tablefit.plans import loading
@@ -75,7 +75,7 @@ def train_all_models(spark: SparkSession, base_dir: str, run: str | None = None)
             rows = lab.select("row_id", "dataset_id", F.element_at("features", 1).alias("x"), "y")
             fin = logistic_full_batch(spark, rows, full).where("is_final")
             ds = full.select("start_id", "dataset_id")
-            parts.append(fin.join(F.broadcast(ds), "start_id").select(
+            parts.append(fin.join(bounded_broadcast(ds), "start_id").select(
                 "start_id", "dataset_id", "n_rows", "steps_done", F.array("w").alias("w"), "b", "loss",
                 "status"))
         return _union(parts)
@@ -104,7 +104,7 @@ def train_all_models(spark: SparkSession, base_dir: str, run: str | None = None)
 
 
 def _minibatch_results(steps: DataFrame, starts: DataFrame) -> DataFrame:
-    fin = steps.where("is_final").join(F.broadcast(starts.select("start_id", "dataset_id")), "start_id")
+    fin = steps.where("is_final").join(bounded_broadcast(starts.select("start_id", "dataset_id")), "start_id")
     return fin.select("start_id", "dataset_id", "n_rows", "steps_done", "w", "b", "loss", "status")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.operators.cleaning import clean_features, clean_labelled, clean_regression
+from tablefit.operators.cleaning import bounded_broadcast, clean_features, clean_labelled, clean_regression
 from tablefit.operators.sampling import batch_positions, pool_index, random_permutation, smallest_per_group
 from tablefit.operators.scoring import starts_of
 from tablefit.plans.minibatch import minibatch_fit
@@ -75,7 +75,7 @@ def sample_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     store.write(spark.createDataFrame(errors, "start_id long, dataset_id long, batch_size long, n_rows long"),
                 "sample_batch_errors")
     chosen = spark.createDataFrame(picks, "start_id long, dataset_id long, idx long")
-    return (pool.join(F.broadcast(chosen), ["dataset_id", "idx"])
+    return (pool.join(bounded_broadcast(chosen), ["dataset_id", "idx"])
             .select("start_id", "row_id", "features", "y"))
 
 
@@ -91,7 +91,7 @@ def linear_fit_minibatch(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     fin = _linear_minibatch(spark, base_dir).where("is_final")
     meta = t.model_starts.select("start_id", "dataset_id", "batch_size")
-    return fin.join(F.broadcast(meta), "start_id").select(
+    return fin.join(bounded_broadcast(meta), "start_id").select(
         "start_id", "dataset_id", "n_rows", "batch_size", "steps_done", "w", "b", "status")
 
 
@@ -110,7 +110,7 @@ def logistic_fit_minibatch(spark: SparkSession, base_dir: str) -> DataFrame:
     steps = TableStore(spark).write(minibatch_fit(spark, rows, starts, logistic=True),
                                     "logistic_minibatch_steps")
     meta = t.model_starts.select("start_id", "dataset_id", "batch_size")
-    return (steps.where("is_final").join(F.broadcast(meta), "start_id")
+    return (steps.where("is_final").join(bounded_broadcast(meta), "start_id")
             .select("start_id", "dataset_id", "n_rows", "batch_size", "steps_done",
                     F.element_at("w", 1).alias("w"), "b", "status"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import sigmoid
-from tablefit.operators.cleaning import (clean_features, clean_labelled, clean_regression,
+from tablefit.operators.cleaning import (bounded_broadcast, clean_features, clean_labelled, clean_regression,
                                          current_rows)
 from tablefit.operators.scoring import (linear_score, logistic_terms, per_start, simple_score,
                                         starts_of, with_starts)
@@ -123,7 +123,7 @@ def gradient_step(spark: SparkSession, base_dir: str) -> DataFrame:
         grads = (_weight_gradients(rows).groupBy("start_id")
                  .agg(F.array_sort(F.collect_list(F.struct("j", "grad"))).alias("_g")))
         params = starts.select("start_id", "w", "b", "lr")
-        out = (scalar.join(grads, "start_id").join(F.broadcast(params), "start_id")
+        out = (scalar.join(grads, "start_id").join(bounded_broadcast(params), "start_id")
                .select("start_id", "loss",
                        F.zip_with("w", "_g", lambda w, g: w - F.col("lr") * g["grad"]).alias("w"),
                        (F.col("b") - F.col("lr") * F.col("gb")).alias("b")))

@@ -75,7 +75,7 @@ def stream_dataset_stats(spark: SparkSession, base_dir: str, store: TableStore |
 
     def on_batch(batch: DataFrame, epoch: int, log: EpochLog):
         touched = batch.select("dataset_id").distinct()
-        cur = log.latest(["row_id"]).join(F.broadcast(touched), "dataset_id")
+        cur = log.latest(["row_id"]).join(bounded_broadcast(touched), "dataset_id")
         fresh = _dataset_stats(cur)
         empty = touched.join(fresh, "dataset_id", "left_anti").select(
             "dataset_id", F.lit(0).cast("bigint").alias("n"), *[F.lit(None).cast("double").alias(c)
@@ -156,7 +156,7 @@ def stream_cluster_assign(spark: SparkSession, base_dir: str, store: TableStore
         scored = assign(pts.where(F.col("status") == "ok"), starts).select(
             "start_id", "point_id", "loaded_at", F.lit(True).alias("valid"), "cluster",
             F.element_at("distances", F.col("cluster") + 1).alias("distance"))
-        removed = pts.where(F.col("status") != "ok").join(F.broadcast(starts.select("start_id", "dataset_id")),
+        removed = pts.where(F.col("status") != "ok").join(bounded_broadcast(starts.select("start_id", "dataset_id")),
                                                           "dataset_id").select(
             "start_id", "point_id", "loaded_at", F.lit(False).alias("valid"),
             F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
@@ -188,7 +188,7 @@ def _window_results(arrivals: DataFrame, starts: DataFrame) -> DataFrame:
                .agg(F.count(F.when(~F.col("_any"), 1)).alias("dropped")))
     counted = per_row.where(F.col("_any") & is_finite(F.col("_v.x")) & is_finite(F.col("_v.y")))
     r = F.col("_v.x") * F.element_at("w", 1) + F.col("b") - F.col("_v.y")
-    losses = (counted.join(F.broadcast(starts), "dataset_id")
+    losses = (counted.join(bounded_broadcast(starts), "dataset_id")
               .groupBy("start_id", "dataset_id", "window_start")
               .agg(F.count(F.lit(1)).alias("n"), (F.avg(r * r) / 2).alias("loss")))
     return losses.join(dropped, ["dataset_id", "window_start"]).select(
@@ -223,7 +223,7 @@ def windowed_loss_monitor(spark: SparkSession, base_dir: str, store: TableStore
         if not windows:
             return
         wins = spark.createDataFrame([(w,) for w in windows], "window_start timestamp_ntz")
-        rows = arrivals.read().join(F.broadcast(wins), "window_start")
+        rows = arrivals.read().join(bounded_broadcast(wins), "window_start")
         emitted.write(_window_results(rows, starts), epoch)
         state["done"].update(windows)
 
@@ -303,12 +303,12 @@ def stream_online_linear_fit(spark: SparkSession, base_dir: str, store: TableSto
 
     def handle(batch: DataFrame, epoch: int):
         rows = _valid_regression(current_rows(batch.select(*_REG_COLS), "row_id"))
-        rows = rows.join(F.broadcast(kinds.where(F.col("kind") == "simple")), "dataset_id")
+        rows = rows.join(bounded_broadcast(kinds.where(F.col("kind") == "simple")), "dataset_id")
         cur = spark.createDataFrame([(sid, int(info[sid]["dataset_id"]), st[0], st[1]) for sid, st in state.items()],
                                     "start_id long, dataset_id long, pw double, pb double")
         r = F.col("x") * F.col("pw") + F.col("pb") - F.col("y")
         grads = {int(g["start_id"]): g for g in
-                 rows.join(F.broadcast(cur), "dataset_id").groupBy("start_id")
+                 rows.join(bounded_broadcast(cur), "dataset_id").groupBy("start_id")
                  .agg(F.avg(r * F.col("x")).alias("gw"), F.avg(r).alias("gb"), F.count(F.lit(1)).alias("n"))
                  .collect()}
         for sid, g in grads.items():
