@@ -21,13 +21,16 @@ from tablefit.sources.tables import ID_COLUMN, KIND_OF_TABLE
 CATALOGUE_BROADCAST_LIMIT = 100_000
 
 
-def bounded_broadcast(df: DataFrame, limit: int = CATALOGUE_BROADCAST_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, limit: int = CATALOGUE_BROADCAST_LIMIT,
+                      rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only after checking that it has at most ``limit`` rows.
 
-    Above the bound the frame is returned as it is and the planner joins it by
-    shuffling (adaptive execution can still pick a broadcast at run time).
+    ``rows`` is the row count when the caller already knows it (a frame built
+    from a list it holds); otherwise the frame is counted.  Above the bound the
+    frame is returned as it is and the planner joins it by shuffling (adaptive
+    execution can still pick a broadcast at run time).
     """
-    n = df.count()
+    n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= limit else df
 
 

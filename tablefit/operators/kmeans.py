@@ -12,6 +12,7 @@ cluster), which is partially aggregated on every map task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +25,14 @@ def distances(coords: Column, cents: Column) -> Column:
     return F.transform(cents, lambda c: rms_distance(coords, c))
 
 
-def assign(points: DataFrame, cents: DataFrame) -> DataFrame:
+def assign(points: DataFrame, cents: DataFrame, cents_rows: int | None = None) -> DataFrame:
     """Pair points with the centroids of every start on their dataset and label them.
 
     ``cents`` holds (start_id, dataset_id, cents array<array<double>>) plus
-    any extra columns; it must be small (one row per start).
+    any extra columns; it must be small (one row per start).  ``cents_rows``
+    is its row count when the caller already knows it.
     """
-    joined = points.join(bounded_broadcast(cents), "dataset_id")
+    joined = points.join(bounded_broadcast(cents, rows=cents_rows), "dataset_id")
     return (joined.withColumn("distances", distances(F.col("coords"), F.col("cents")))
                   .withColumn("cluster", argmin_first(F.col("distances"))))
 
@@ -40,3 +42,24 @@ def cluster_sums(assigned: DataFrame, width: int) -> DataFrame:
     sums = [F.sum(F.get(F.col("coords"), j)).alias(f"s{j}") for j in range(width)]
     return assigned.groupBy("start_id", "cluster").agg(
         F.count(F.lit(1)).alias("size"), F.min("point_id").alias("first_point_id"), *sums)
+
+
+def cache_spread(points: DataFrame, key: str) -> DataFrame:
+    """Persist ``points`` for repeated passes, with at least one partition per task slot.
+
+    Every pass of an iterative fit is CPU-bound per row.  When the points
+    arrive in fewer partitions than the cluster has task slots (a small table
+    whose shuffle output adaptive execution coalesced), they are hash-spread
+    by ``key`` once so that every slot works on each pass.  A large table
+    already has more partitions than slots and is cached as it is, with no
+    extra shuffle.
+    """
+    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    slots = cached.sparkSession.sparkContext.defaultParallelism
+    if cached.rdd.getNumPartitions() >= slots:
+        return cached
+    spread = points.repartition(slots, key).persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
+    cached.unpersist()
+    return spread

@@ -17,13 +17,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import argmin_first, hash_uniform
 from tablefit.operators.cleaning import bounded_broadcast, clean_points
-from tablefit.operators.kmeans import assign, cluster_sums, distances
+from tablefit.operators.kmeans import assign, cache_spread, cluster_sums, distances
 from tablefit.sinks.store import TableStore
 from tablefit.sources.tables import Tables
 
@@ -83,14 +82,14 @@ def run_kmeans(spark: SparkSession, points: DataFrame, starts: DataFrame, renumb
         run.start = np.array([cents[sid][c] for c in sorted(cents[sid])], dtype=np.float64)
     current = {sid: run.start for sid, run in runs.items()}
     active = [sid for sid, run in runs.items() if run.max_iter > 0]
-    pts = points.select("point_id", "dataset_id", "coords").persist(StorageLevel.MEMORY_AND_DISK)
+    pts = cache_spread(points.select("point_id", "dataset_id", "coords"), "point_id") if active else None
     schema = "start_id long, dataset_id long, cents array<array<double>>"
     try:
         while active:
             width = max(current[s].shape[1] for s in active)
             table = spark.createDataFrame(
                 [(s, runs[s].dataset_id, current[s].tolist()) for s in active], schema)
-            rows = cluster_sums(assign(pts, table), width).collect()
+            rows = cluster_sums(assign(pts, table, cents_rows=len(active)), width).collect()
             by_start: dict[int, list] = {}
             for r in rows:
                 by_start.setdefault(int(r["start_id"]), []).append(r)
@@ -117,7 +116,8 @@ def run_kmeans(spark: SparkSession, points: DataFrame, starts: DataFrame, renumb
                 current[s] = new
             active = still
     finally:
-        pts.unpersist()
+        if pts is not None:
+            pts.unpersist()
     return list(runs.values())
 
 
