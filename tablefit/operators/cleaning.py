@@ -107,6 +107,24 @@ def current_annotated(raw: DataFrame, datasets: DataFrame, table: str) -> DataFr
                .withColumn("status", load_status_expr(table)))
 
 
+def current_checks(raw: DataFrame, datasets: DataFrame, table: str) -> DataFrame:
+    """Per id of the current version: dataset_id, ``valid`` and ``reason``, and nothing else.
+
+    A row's checks depend only on its own values and the catalogue, so every
+    stored row is checked on the map side (the catalogue is broadcast) and the
+    shuffle keyed by id carries a few scalars instead of whole rows and their
+    arrays.  Rows tied on (id, loaded_at) are copies, so the pick is the same
+    row the full-row version keeps.
+    """
+    id_col = ID_COLUMN[table]
+    checked = (with_dataset(raw, datasets)
+               .select(id_col, "loaded_at", "dataset_id",
+                       valid_expr(table).alias("valid"), reason_expr(table).alias("reason")))
+    latest = checked.groupBy(id_col).agg(
+        F.max_by(F.struct("dataset_id", "valid", "reason"), F.col("loaded_at")).alias("_cur"))
+    return latest.select(id_col, "_cur.dataset_id", "_cur.valid", "_cur.reason")
+
+
 def clean_rows(raw: DataFrame, datasets: DataFrame, table: str) -> DataFrame:
     """Current rows that a fit may use, with the dataset's declared width as ``n_features``."""
     cur = with_dataset(current_rows(raw, ID_COLUMN[table]), datasets)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import seconds_between, utc_date, utc_timestamp
-from tablefit.operators.cleaning import current_annotated, current_rows
+from tablefit.operators.cleaning import current_annotated, current_checks, current_rows
 from tablefit.sinks.store import TableStore
 from tablefit.sources.tables import ID_COLUMN, OBSERVATION_TABLES, TABLE_OF_KIND, Tables
 
@@ -123,11 +123,7 @@ def dedupe_exact_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _current_by_table(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     t = Tables(spark, base_dir)
-    result = {}
-    for table in OBSERVATION_TABLES:
-        cols = _LOADED_COLUMNS[table]
-        result[table] = current_annotated(getattr(t, table).select(*cols), t.datasets, table)
-    return result
+    return {table: current_checks(getattr(t, table), t.datasets, table) for table in OBSERVATION_TABLES}
 
 
 def validate_fit_input(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,9 +132,9 @@ def validate_fit_input(spark: SparkSession, base_dir: str) -> DataFrame:
     per_kind = []
     for kind, table in TABLE_OF_KIND.items():
         id_col = ID_COLUMN[table]
-        raw = getattr(t, table).select(*_LOADED_COLUMNS[table])
+        raw = getattr(t, table)
         stored = raw.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
-        cur = (current_annotated(raw, t.datasets, table)
+        cur = (current_checks(raw, t.datasets, table)
                .groupBy("dataset_id")
                .agg(F.count(F.col(id_col)).alias("n_current"),
                     F.count(F.when(F.col("valid"), 1)).alias("n_valid")))
