@@ -7,8 +7,8 @@ loss every ``log_every`` steps, and updates weight and intercept together.
 A batch larger than the dataset is an error for that start; no early stop.
 
 Steps are sequential by nature, but the rows they touch are bounded by
-steps x batch_size, not by the table.  Datasets up to a checked row bound are
-folded in one task per start with their pool; beyond it, batches are drawn on
+steps x batch_size, not by the table.  Pools up to a checked size in bytes
+(rows times width) are folded in one task per start; beyond it, batches are drawn on
 the executors, joined to the numbered pool by position, and folded per start
 in chunks of steps whose size is bounded by memory.
 """
@@ -22,10 +22,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tablefit.operators.cleaning import bounded_broadcast
-from tablefit.operators.sampling import BatchDraws, pool_index
+from tablefit.operators.sampling import BatchDraws, per_group_tasks, pool_index
+from tablefit.sinks.store import TableStore
 
-#: Largest pool (rows of one dataset) folded inside one task.
-LOCAL_POOL_MAX_ROWS = 2_000_000
+#: Largest pool (bytes of one dataset's features and targets) folded inside one task.
+LOCAL_POOL_MAX_BYTES = 256 * 1024 * 1024
 #: Bytes of batch rows one fold task may hold when batches are joined in.
 CHUNK_BYTES = 64 * 1024 * 1024
 
@@ -137,15 +138,20 @@ def _fold_drawn(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def minibatch_fit(spark: SparkSession, rows: DataFrame, starts: DataFrame, logistic: bool,
-                  local_max_rows: int = LOCAL_POOL_MAX_ROWS) -> DataFrame:
+                  local_max_bytes: int = LOCAL_POOL_MAX_BYTES) -> DataFrame:
     """Mini-batch fits of ``starts`` on clean ``rows`` (row_id, dataset_id, features, y).
 
     Returns logged steps (is_final false) and one final row per start with
     status 'ok', 'diverged', 'empty' (no rows) or 'error' (batch larger than
     the dataset).  A null batch_size means the whole dataset every step.
+    A start whose pool takes at most ``local_max_bytes`` as doubles runs in
+    one task; larger pools are joined in batch by batch.
     """
-    pool = pool_index(rows)
+    # The rows are written once: counting, numbering and folding then read the
+    # table instead of recomputing how it was derived (a shuffle per use).
+    rows = TableStore(spark).write(rows.select("row_id", "dataset_id", "features", "y"), "minibatch_rows")
     counts = {int(r["dataset_id"]): int(r["count"]) for r in rows.groupBy("dataset_id").count().collect()}
+    pool = pool_index(rows, total_rows=sum(counts.values()))
     info = []
     for s in starts.collect():
         n = counts.get(int(s["dataset_id"]), 0)
@@ -159,13 +165,15 @@ def minibatch_fit(spark: SparkSession, rows: DataFrame, starts: DataFrame, logis
                     logistic) for s, n, m in runnable]
     params_schema = ("start_id long, dataset_id long, w array<double>, b double, lr double, steps int, "
                      "log_every int, gradient string, seed long, n long, m long, logistic boolean")
-    small = [r for r in params_rows if r[9] <= local_max_rows]
-    large = [r for r in params_rows if r[9] > local_max_rows]
+    def pool_bytes(r):
+        return 8 * r[9] * (len(r[2]) + 2)
+    small = [r for r in params_rows if pool_bytes(r) <= local_max_bytes]
+    large = [r for r in params_rows if pool_bytes(r) > local_max_bytes]
     parts = []
     if small:
         params = bounded_broadcast(spark.createDataFrame(small, params_schema))
-        parts.append(pool.join(params, "dataset_id").groupBy("start_id")
-                     .applyInPandas(_fold_pool, STEP_SCHEMA))
+        parts.append(per_group_tasks(pool.join(params, "dataset_id"), "start_id", len(small))
+                     .groupBy("start_id").applyInPandas(_fold_pool, STEP_SCHEMA))
     if large:
         parts.append(_fit_large(spark, pool, large, params_schema))
     if fixed or not parts:
@@ -200,7 +208,8 @@ def _fit_large(spark: SparkSession, pool: DataFrame, large: list, params_schema:
         pdf = spark.createDataFrame(params, params_schema + ", lo int, hi int")
         batches = (drawn.join(pool.select("dataset_id", "idx", "features", "y"), ["dataset_id", "idx"])
                    .join(bounded_broadcast(pdf.drop("dataset_id")), "start_id"))
-        res = batches.groupBy("start_id").applyInPandas(_fold_drawn, STEP_SCHEMA).collect()
+        res = (per_group_tasks(batches, "start_id", len(live))
+               .groupBy("start_id").applyInPandas(_fold_drawn, STEP_SCHEMA).collect())
         for r in res:
             if not r["is_final"]:
                 logged.append(tuple(r))

@@ -60,8 +60,9 @@ def sample_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     table.
     """
     t = Tables(spark, base_dir)
-    pool = pool_index(_vector_rows(t))
-    counts = {int(r["dataset_id"]): int(r["count"]) for r in pool.groupBy("dataset_id").count().collect()}
+    rows = _vector_rows(t)
+    counts = {int(r["dataset_id"]): int(r["count"]) for r in rows.groupBy("dataset_id").count().collect()}
+    pool = pool_index(rows, total_rows=sum(counts.values()))
     starts = starts_of(t.model_starts, "linear").where(F.col("batch_size").isNotNull()).collect()
     picks, errors = [], []
     for s in starts:

@@ -82,7 +82,7 @@ def test_in_task_and_joined_batches_agree(spark, small_dir, logistic):
     starts = starts.withColumn("steps", F.least("steps", F.lit(7))).withColumn("log_every", F.lit(3))
     a = {(r.start_id, r.step, r.is_final): r for r in minibatch_fit(spark, rows, starts, logistic).collect()}
     b = {(r.start_id, r.step, r.is_final): r
-         for r in minibatch_fit(spark, rows, starts, logistic, local_max_rows=0).collect()}
+         for r in minibatch_fit(spark, rows, starts, logistic, local_max_bytes=0).collect()}
     assert a.keys() == b.keys()
     for k, x in a.items():
         y = b[k]
