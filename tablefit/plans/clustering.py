@@ -248,8 +248,19 @@ def cluster_members(spark: SparkSession, base_dir: str, cluster: int = 0) -> Dat
             .select("start_id", "point_id", "coords"))
 
 
-def _first_iterations(spark: SparkSession, base_dir: str) -> list[KMeansRun]:
+def _fit_inputs(spark: SparkSession, base_dir: str):
+    """Tables and the clean points written once, for jobs that pass over the points repeatedly.
+
+    Sizing, fitting and scoring then read one table instead of each redoing
+    the current-version shuffle of the largest observation table, and a lost
+    executor re-reads its files instead of recomputing them.
+    """
     t, pts = _blob_inputs(spark, base_dir)
+    return t, TableStore(spark).write(pts, "kmeans_points")
+
+
+def _first_iterations(spark: SparkSession, base_dir: str) -> list[KMeansRun]:
+    t, pts = _fit_inputs(spark, base_dir)
     return run_kmeans(spark, pts, t.centroid_starts, max_iter_cap=1)
 
 
@@ -313,7 +324,7 @@ def init_centroids(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFr
 
 
 def _full_runs(spark: SparkSession, base_dir: str, renumber: bool = True):
-    t, pts = _blob_inputs(spark, base_dir)
+    t, pts = _fit_inputs(spark, base_dir)
     return t, pts, run_kmeans(spark, pts, t.centroid_starts, renumber=renumber)
 
 
