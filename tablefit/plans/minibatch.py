@@ -149,7 +149,8 @@ def minibatch_fit(spark: SparkSession, rows: DataFrame, starts: DataFrame, logis
     """
     # The rows are written once: counting, numbering and folding then read the
     # table instead of recomputing how it was derived (a shuffle per use).
-    rows = TableStore(spark).write(rows.select("row_id", "dataset_id", "features", "y"), "minibatch_rows")
+    store = TableStore(spark)
+    rows = store.write(rows.select("row_id", "dataset_id", "features", "y"), "minibatch_rows")
     counts = {int(r["dataset_id"]): int(r["count"]) for r in rows.groupBy("dataset_id").count().collect()}
     pool = pool_index(rows, total_rows=sum(counts.values()))
     info = []
@@ -175,7 +176,8 @@ def minibatch_fit(spark: SparkSession, rows: DataFrame, starts: DataFrame, logis
         parts.append(per_group_tasks(pool.join(params, "dataset_id"), "start_id", len(small))
                      .groupBy("start_id").applyInPandas(_fold_pool, STEP_SCHEMA))
     if large:
-        parts.append(_fit_large(spark, pool, large, params_schema))
+        # Chunks of steps join batches to the pool again and again: number it once.
+        parts.append(_fit_large(spark, store.write(pool, "minibatch_pool"), large, params_schema))
     if fixed or not parts:
         parts.append(spark.createDataFrame(fixed, STEP_SCHEMA))
     out = parts[0]
@@ -207,7 +209,7 @@ def _fit_large(spark: SparkSession, pool: DataFrame, large: list, params_schema:
         drawn = block_df.mapInPandas(_draws, "start_id long, dataset_id long, step int, slot int, idx long")
         pdf = spark.createDataFrame(params, params_schema + ", lo int, hi int")
         batches = (drawn.join(pool.select("dataset_id", "idx", "features", "y"), ["dataset_id", "idx"])
-                   .join(bounded_broadcast(pdf.drop("dataset_id")), "start_id"))
+                   .join(bounded_broadcast(pdf.drop("dataset_id"), rows=len(params)), "start_id"))
         res = (per_group_tasks(batches, "start_id", len(live))
                .groupBy("start_id").applyInPandas(_fold_drawn, STEP_SCHEMA).collect())
         for r in res:
