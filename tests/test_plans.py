@@ -1,4 +1,5 @@
-"""Plan checks: scoring stays JVM-side, catalogue joins are broadcast, scans read only needed columns."""
+"""Plan checks: scoring stays JVM-side, catalogue joins are broadcast, scans read only needed columns,
+validation shuffles scalars, and the partitioning helpers give the partition counts they promise."""
 
 from __future__ import annotations
 
@@ -25,3 +26,42 @@ def test_scoring_has_no_python_and_broadcasts_parameters(spark, small_dir, query
 def test_hash_uniform_fixture_values(spark):
     df = spark.range(3).select("id", hash_uniform(F.lit(42), "x", F.col("id")).alias("u")).orderBy("id")
     assert [r.u for r in df.collect()] == [0.03887309277581463, 0.8875963192842319, 0.3569443400743829]
+
+
+@pytest.mark.parametrize("table", ["regression_rows", "feature_rows", "labelled_points", "cluster_points"])
+def test_map_side_checks_equal_full_row_checks(spark, odd_dir, table):
+    """Checking every stored row before the shuffle labels each current row as checking after it does."""
+    from tablefit.operators.cleaning import current_annotated, current_checks
+    from tablefit.sources.tables import ID_COLUMN, Tables
+    t = Tables(spark, odd_dir)
+    raw = getattr(t, table)
+    id_col = ID_COLUMN[table]
+    full = {r[0]: (r[1], r[2], r[3]) for r in
+            current_annotated(raw, t.datasets, table).select(id_col, "dataset_id", "valid", "reason").collect()}
+    mapped = {r[0]: (r[1], r[2], r[3]) for r in current_checks(raw, t.datasets, table).collect()}
+    assert mapped == full
+    assert any(not v[1] for v in full.values())
+
+
+def test_validation_shuffles_no_arrays(spark, small_dir):
+    """The id-keyed shuffle of fit-input validation carries scalars, never the feature arrays."""
+    from tablefit.plans import loading
+    text = plan_text(loading.validate_fit_input(spark, small_dir))
+    agg_lines = [line for line in text.splitlines() if "max_by" in line]
+    assert agg_lines
+    assert not any("features" in line or "coords" in line for line in agg_lines)
+
+
+def test_partitioning_helpers_give_promised_counts(spark):
+    from tablefit.operators.kmeans import cache_spread
+    from tablefit.operators.sampling import per_group_tasks
+    slots = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1).withColumnRenamed("id", "point_id")
+    spread = cache_spread(one, "point_id")
+    try:
+        assert spread.rdd.getNumPartitions() >= slots
+        assert spread.count() == 100
+    finally:
+        spread.unpersist()
+    df = spark.range(40).withColumn("start_id", F.col("id") % 3)
+    assert per_group_tasks(df, "start_id", 3).rdd.getNumPartitions() == min(slots, 6)
