@@ -125,3 +125,49 @@ def test_window_monitor_matches_brute_force(spark, odd_dir):
 def test_online_fit_takes_one_step_per_batch(spark, odd_dir):
     got = jobs.stream_online_linear_fit(spark, odd_dir).collect()
     assert got and all(r.batches <= 1 for r in got)
+
+
+def test_stats_follow_retractions_and_recount_ranges(spark):
+    """Arrivals made up for the test: the minimum's row is corrected upward, a row turns invalid,
+    a row moves to another dataset, an older version arrives late and a copy is delivered again."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    folder = tempfile.mkdtemp(prefix="tablefit-stats-")
+    t0 = dt.datetime(2026, 5, 1)
+
+    def at(minutes):
+        return t0 + dt.timedelta(minutes=minutes)
+
+    batches = [
+        [(1, 10, 1.0, 2.0, at(1)), (2, 10, 5.0, 1.0, at(1)), (3, 10, 9.0, 0.5, at(1)), (4, 20, -3.0, 4.0, at(1))],
+        [(1, 10, 4.0, 2.5, at(5)), (3, 10, float("nan"), 0.5, at(5)), (5, 20, 7.0, 1.0, at(5))],
+        [(2, 20, 5.0, 1.0, at(9)), (1, 10, 0.5, 9.0, at(2)), (4, 20, -3.0, 4.0, at(1))],
+        [(6, 10, 2.0, None, at(12)), (7, 10, 6.5, 3.0, at(12))],
+    ]
+    for i, rows in enumerate(batches):
+        table = pa.table({
+            "row_id": pa.array([r[0] for r in rows], pa.int64()),
+            "dataset_id": pa.array([r[1] for r in rows], pa.int64()),
+            "x": pa.array([r[2] for r in rows], pa.float64()),
+            "y": pa.array([r[3] for r in rows], pa.float64()),
+            "source": pa.array(["feed"] * len(rows), pa.string()),
+            "observed_at": pa.array([t0] * len(rows), pa.timestamp("us")),
+            "loaded_at": pa.array([r[4] for r in rows], pa.timestamp("us")),
+        })
+        pq.write_table(table, os.path.join(folder, f"regression_rows-{i:03d}.parquet"))
+        os.utime(os.path.join(folder, f"regression_rows-{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    got = {r.dataset_id: r for r in jobs.stream_dataset_stats(spark, folder, store=TableStore(spark)).collect()}
+
+    every = pd.DataFrame([r for b in batches for r in b], columns=["row_id", "dataset_id", "x", "y", "loaded_at"])
+    cur = every.sort_values("loaded_at").groupby("row_id").tail(1)
+    cur = cur[np.isfinite(cur.x.astype(float)) & np.isfinite(cur.y.astype(float))]
+    want = {ds: g for ds, g in cur.groupby("dataset_id")}
+    assert set(got) == set(want)
+    for ds, g in want.items():
+        r = got[ds]
+        assert r.n == len(g)
+        assert math.isclose(r.mean_x, g.x.mean(), rel_tol=1e-12)
+        assert math.isclose(r.mean_y, g.y.mean(), rel_tol=1e-12)
+        assert (r.min_x, r.max_x) == (g.x.min(), g.x.max())
