@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,137 +55,43 @@ def _valid_regression(df: DataFrame) -> DataFrame:
     return df.where(is_finite(F.col("x")) & is_finite(F.col("y")))
 
 
-_VERSION_STATE = "at long, dataset_id long, x double, y double, valid boolean"
-_DELTA_SCHEMA = "row_id long, dataset_id long, x double, y double, valid boolean, sign int, at long"
-
-
-def _version_deltas(key, batches, state):
-    """Per sample: when a newer version arrives, retract the one held and add the new one.
-
-    The state is the sample's current version (a few scalars).  Versions not
-    newer than it (late redeliveries, copies) change nothing.
-    """
-    latest = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["at"].idxmax()]
-            if latest is None or row["at"] > latest["at"]:
-                latest = row
-    old = state.get if state.exists else None
-    if latest is None or (old is not None and int(latest["at"]) <= old[0]):
-        return
-    new = (int(latest["at"]), int(latest["dataset_id"]), latest["x"], latest["y"], bool(latest["valid"]))
-    rows = []
-    if old is not None:
-        rows.append((key[0], old[1], old[2], old[3], old[4], -1, old[0]))
-    rows.append((key[0], new[1], new[2], new[3], new[4], 1, new[0]))
-    state.update(new)
-    yield pd.DataFrame(rows, columns=["row_id", "dataset_id", "x", "y", "valid", "sign", "at"])
-
-
-_STATS_COLUMNS = ["n", "sum_x", "sum_y", "min_x", "max_x"]
-
-
-def _updated_stats(old, delta):
-    """New (n, sums, min, max) of a dataset from its previous figures and one batch's deltas.
-
-    Returns None for min or max when a retracted value was the extreme and no
-    added value replaces it: those need a recount.
-    """
-    n, sx, sy, lo, hi = old if old is not None else (0, 0.0, 0.0, None, None)
-    n += int(delta["dn"])
-    sx += float(delta["dsx"] or 0.0)
-    sy += float(delta["dsy"] or 0.0)
-    if n == 0:
-        return (0, 0.0, 0.0, None, None), False
-    add_lo, add_hi, ret_lo, ret_hi = delta["add_min"], delta["add_max"], delta["ret_min"], delta["ret_max"]
-    recount = False
-    new_lo = min(v for v in (lo, add_lo) if v is not None) if (lo is not None or add_lo is not None) else None
-    new_hi = max(v for v in (hi, add_hi) if v is not None) if (hi is not None or add_hi is not None) else None
-    if ret_lo is not None and lo is not None and ret_lo <= lo and not (add_lo is not None and add_lo <= lo):
-        recount = True
-    if ret_hi is not None and hi is not None and ret_hi >= hi and not (add_hi is not None and add_hi >= hi):
-        recount = True
-    return (n, sx, sy, new_lo, new_hi), recount
+def _dataset_stats(cur: DataFrame) -> DataFrame:
+    return (_valid_regression(cur).groupBy("dataset_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"),
+                 F.min("x").alias("min_x"), F.max("x").alias("max_x")))
 
 
 def stream_dataset_stats(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                          files_per_batch: int = 1) -> DataFrame:
     """Per-dataset count and feature summaries over the latest valid version of every sample.
 
-    A stateful streaming step keyed by sample id keeps each sample's current
-    version and emits, when a newer one arrives, a retraction of the old
-    version and an addition of the new one; a correction thus replaces its
-    earlier version and an invalid later version removes the row.  Each
-    micro-batch updates the count and sums of the datasets its deltas touch,
-    so its cost follows the batch, not the history.  Minimum and maximum grow
-    from additions; only when a retracted value was a dataset's extreme and
-    nothing added replaces it is that dataset's range recounted from the
-    version log.  The result holds each dataset's most recent summary.
+    After every micro-batch the summaries of the datasets it touched (those of
+    its samples and those its samples were in before) are recomputed from the
+    merged latest versions and written for that epoch; a correction replaces
+    its earlier version, an invalid later version removes the row, and a
+    sample that moves leaves its old dataset.  The result holds each dataset's
+    most recent summary.
     """
-    t = Tables(spark, base_dir)
     store = store or TableStore(spark)
     stats = EpochLog(store, "dataset_stats")
-    versions = EpochLog(store, "stats_versions")
-    stream = t.stream("regression_rows", files_per_batch).select(
-        "row_id", "dataset_id", "x", "y",
-        (is_finite(F.col("x")) & is_finite(F.col("y"))).alias("valid"),
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                         F.col("loaded_at")).alias("at"))
-    deltas = stream.groupBy("row_id").applyInPandasWithState(
-        _version_deltas, _DELTA_SCHEMA, _VERSION_STATE, "append", "NoTimeout")
 
-    def handle(batch: DataFrame, epoch: int):
-        batch = batch.persist()
-        try:
-            versions.write(batch.where(F.col("sign") == 1).drop("sign"), epoch)
-            sign = F.col("sign")
-            per_ds = (batch.where("valid").groupBy("dataset_id")
-                      .agg(F.sum("sign").alias("dn"), F.sum(sign * F.col("x")).alias("dsx"),
-                           F.sum(sign * F.col("y")).alias("dsy"),
-                           F.min(F.when(sign == 1, F.col("x"))).alias("add_min"),
-                           F.max(F.when(sign == 1, F.col("x"))).alias("add_max"),
-                           F.min(F.when(sign == -1, F.col("x"))).alias("ret_min"),
-                           F.max(F.when(sign == -1, F.col("x"))).alias("ret_max"))
-                      .collect())
-        finally:
-            batch.unpersist()
-        if not per_ds:
-            return
-        previous = {}
-        if stats.exists():
-            # Figures as of the epochs before this one, so a replayed epoch sees what it saw.
-            prior = stats.read().where(F.col("_epoch") < epoch)
-            for r in (prior.groupBy("dataset_id")
-                      .agg(F.max_by(F.struct(*_STATS_COLUMNS), "_epoch").alias("s")).collect()):
-                previous[int(r["dataset_id"])] = tuple(r["s"])
-        rows, recount = [], []
-        for d in per_ds:
-            ds = int(d["dataset_id"])
-            new, again = _updated_stats(previous.get(ds), d)
-            rows.append([ds, *new])
-            if again:
-                recount.append(ds)
-        if recount:
-            cur = (versions.read().where(F.col("_epoch") <= epoch).groupBy("row_id")
-                   .agg(F.max_by(F.struct("dataset_id", "x", "valid"), "at").alias("v"))
-                   .select("v.*").where(F.col("valid") & F.col("dataset_id").isin(recount)))
-            ranges = {int(r["dataset_id"]): (r["lo"], r["hi"]) for r in
-                      cur.groupBy("dataset_id").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
-            for row in rows:
-                if row[0] in ranges:
-                    row[4], row[5] = ranges[row[0]]
-        df = spark.createDataFrame([tuple(r) for r in rows],
-                                   "dataset_id long, n long, sum_x double, sum_y double, min_x double, "
-                                   "max_x double")
-        stats.write(df, epoch)
-
-    run_available(spark, deltas, handle, store.path("_checkpoint_stats"))
-    latest = (stats.read().groupBy("dataset_id")
-              .agg(F.max_by(F.struct(*_STATS_COLUMNS), "_epoch").alias("s")))
-    out = latest.select(
-        "dataset_id", "s.n", (F.col("s.sum_x") / F.col("s.n")).alias("mean_x"),
-        (F.col("s.sum_y") / F.col("s.n")).alias("mean_y"), "s.min_x", "s.max_x").where(F.col("n") > 0)
+    def on_batch(batch: DataFrame, epoch: int, log: EpochLog):
+        # A sample may move between datasets: the ones it left change too.
+        ids = batch.select("row_id").distinct()
+        left = (log.read().where(F.col("_epoch") < epoch).join(ids, "row_id", "left_semi")
+                .select("dataset_id"))
+        touched = batch.select("dataset_id").unionByName(left).distinct()
+        cur = log.latest(["row_id"]).join(bounded_broadcast(touched), "dataset_id")
+        fresh = _dataset_stats(cur)
+        empty = touched.join(fresh, "dataset_id", "left_anti").select(
+            "dataset_id", F.lit(0).cast("bigint").alias("n"), *[F.lit(None).cast("double").alias(c)
+                                                                for c in ("mean_x", "mean_y", "min_x", "max_x")])
+        stats.write(fresh.unionByName(empty).withColumn("epoch", F.lit(epoch)), epoch)
+
+    _latest_regression(spark, base_dir, store, files_per_batch, on_batch)
+    latest = (stats.read().drop("_epoch").groupBy("dataset_id")
+              .agg(F.max_by(F.struct("n", "mean_x", "mean_y", "min_x", "max_x"), "epoch").alias("s")))
+    out = latest.select("dataset_id", "s.*").where(F.col("n") > 0)
     return store.write(out, "dataset_stats_current")
 
 

@@ -143,8 +143,8 @@ def test_stats_follow_retractions_and_recount_ranges(spark):
     batches = [
         [(1, 10, 1.0, 2.0, at(1)), (2, 10, 5.0, 1.0, at(1)), (3, 10, 9.0, 0.5, at(1)), (4, 20, -3.0, 4.0, at(1))],
         [(1, 10, 4.0, 2.5, at(5)), (3, 10, float("nan"), 0.5, at(5)), (5, 20, 7.0, 1.0, at(5))],
-        [(2, 20, 5.0, 1.0, at(9)), (1, 10, 0.5, 9.0, at(2)), (4, 20, -3.0, 4.0, at(1))],
         [(6, 10, 2.0, None, at(12)), (7, 10, 6.5, 3.0, at(12))],
+        [(2, 20, 5.0, 1.0, at(9)), (4, 20, -9.0, 9.0, at(0)), (4, 20, -3.0, 4.0, at(1))],
     ]
     for i, rows in enumerate(batches):
         table = pa.table({
