@@ -25,7 +25,7 @@ REMEMBERED = 100_000
 
 
 def _byte_segments(length: int, gram: int, buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         hasher, seen = RunHasher(1), {}
         for block in text_blocks(batches, block_bytes=1 << 20):
             data, base = block.data, block.offsets[:-1]
@@ -66,8 +66,8 @@ def _byte_segments(length: int, gram: int, buckets: int):
                 back = np.array(earlier, np.int64).T
                 done = [np.concatenate(x) for x in zip(done, (back[0], back[1], seg.packed_runs(back[2], back[3])))]
             go = np.flatnonzero(~again)
-            yield seg.sent([*(x[go] for x in own), low[first[go]] >> np.uint64(32)], [pieces[i] for i in go.tolist()], buckets, done)
-    return run
+            yield ([*(x[go] for x in own), low[first[go]] >> np.uint64(32)], [pieces[i] for i in go.tolist()], done)
+    return lambda batches: seg.shipped(parts(batches), buckets)
 
 
 def _buckets(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,7 @@ def _word_hashes(hasher: RunHasher, data: np.ndarray, starts: np.ndarray, ends:
 
 
 def _super_kmers(window: int, buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         hasher, smallest = RunHasher(1), {}
         for block in text_blocks(batches):
             starts, ends, doc = word_spans(block.data, block.offsets)
@@ -64,9 +64,9 @@ def _super_kmers(window: int, buckets: int):
             base = np.searchsorted(doc, np.arange(len(ids)))  # first word of each text
             of, go = doc[first], np.flatnonzero(send)
             done = seg.joined_runs(first[~send], stop[~send], of[~send], base, ids, versions)
-            yield seg.sent([owner[go], versions[of[go]], (first - base[of])[go], mix(low[first[go]]) >> np.uint64(32)],
-                           [pieces[i] for i in go.tolist()], buckets, done)
-    return run
+            yield ([owner[go], versions[of[go]], (first - base[of])[go], mix(low[first[go]]) >> np.uint64(32)],
+                           [pieces[i] for i in go.tolist()], done)
+    return lambda batches: seg.shipped(parts(batches), buckets)
 
 
 def _repeats(window: int):

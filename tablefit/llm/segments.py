@@ -22,6 +22,9 @@ from tablefit.llm.textblocks import merge_runs, mix
 #: Bytes of segments that a bucket should hold; a bucket is what a task has in memory at once.
 BUCKET_BYTES = 4 << 20
 
+#: Bytes of segments that a task gathers before it packs them.
+SHIP_BYTES = 24 << 20
+
 #: Rows between tasks: a packed record for a bucket, or a run already decided (payload null).
 PACKED = "bucket int, id long, version int, run long, payload binary"
 RUNS = "id long, version int, run long"
@@ -72,26 +75,43 @@ def pack(fields: list[np.ndarray], pieces: list[bytes]) -> bytes:
     ids, versions, starts, tags = fields
     columns = (ids, versions, starts, np.fromiter(map(len, pieces), np.int32, len(pieces)), tags)
     head = [column.astype(kind).tobytes() for column, kind in zip(columns, FIELDS.values())]
-    return zstandard.compress(b"".join([np.int32(len(pieces)).tobytes(), *head, *pieces]), 1)
+    return zstandard.compress(b"".join([np.int32(len(pieces)).tobytes(), *head, *pieces]), 3)
+
 
+def shipped(parts: Iterator[tuple[list[np.ndarray], list[bytes], tuple]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Rows for the segments and the decided runs of a task's blocks.
 
-def sent(fields: list[np.ndarray], pieces: list[bytes], buckets: int,
-         done: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
-    """Rows of one block: a packed record per bucket, and the runs already decided."""
+    Segments are held back until SHIP_BYTES are together, so that records are large enough to
+    compress well.
+    """
+    held, pieces, size = [], [], 0
+    for fields, own, (ids, versions, runs) in parts:
+        if len(runs):
+            near = -1 - (np.asarray(ids, np.int64) & 0xFFFF)
+            yield pa.record_batch({
+                "bucket": pa.array(near.astype(np.int32)), "id": pa.array(ids, pa.int64()),
+                "version": pa.array(versions, pa.int32()), "run": pa.array(runs, pa.int64()),
+                "payload": pa.nulls(len(runs), pa.binary())})
+        held.append(fields)
+        pieces += own
+        size += sum(map(len, own))
+        if size >= SHIP_BYTES:
+            yield _packed(held, pieces, buckets)
+            held, pieces, size = [], [], 0
+    if pieces:
+        yield _packed(held, pieces, buckets)
+
+
+def _packed(held: list[list[np.ndarray]], pieces: list[bytes], buckets: int) -> pa.RecordBatch:
+    fields = [np.concatenate(column) for column in zip(*held)]
     to = mix(fields[3].astype(np.uint64)) % np.uint64(buckets)
     order = np.argsort(to, kind="stable")
     cuts = np.append(np.flatnonzero(np.diff(to[order].astype(np.int64), prepend=-1)), len(order)).tolist()
     packed = [pack([f[order[a:b]] for f in fields], [pieces[i] for i in order[a:b].tolist()])
               for a, b in zip(cuts, cuts[1:])]
-    ids, versions, runs = done
-    n, m = len(packed), len(runs)
-    near = -1 - (ids & 0xFFFF)
-    return pa.record_batch({
-        "bucket": pa.array(np.concatenate([to[order[cuts[:-1]]].astype(np.int32), near.astype(np.int32)])),
-        "id": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(ids, pa.int64())]),
-        "version": pa.concat_arrays([pa.nulls(n, pa.int32()), pa.array(versions, pa.int32())]),
-        "run": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(runs, pa.int64())]),
-        "payload": pa.array(packed + [None] * m, pa.binary())})
+    none = pa.nulls(len(packed), pa.int64())
+    return pa.record_batch({"bucket": pa.array(to[order[cuts[:-1]]].astype(np.int32)), "id": none,
+                            "version": none.cast(pa.int32()), "run": none, "payload": pa.array(packed, pa.binary())})
 
 
 def joined_runs(starts: np.ndarray, ends: np.ndarray, of: np.ndarray, base: np.ndarray, ids: np.ndarray,
