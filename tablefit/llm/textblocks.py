@@ -7,11 +7,14 @@ single longer text makes a block of its own and is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Bytes of text that one block holds at most, unless a single text is longer.
 BLOCK_BYTES = 2 << 20
@@ -157,3 +160,23 @@ def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     np.add.at(steps, starts, 1)
     np.add.at(steps, ends, -1)
     return np.cumsum(steps)[:length] > 0
+
+
+def map_texts(docs: DataFrame, compute: Callable[[TextBlock], dict[str, pa.Array]], schema: str,
+              keep: Sequence[str], text: str = "text") -> DataFrame:
+    """Columns ``keep`` of every row and what ``compute`` returns for its text.
+
+    ``schema`` names and types the new columns; a kept column of the same name gives way to the new
+    one.  Only the kept columns and the text are read.
+    """
+    new = StructType.fromDDL(schema)
+    kept = [c for c in keep if c not in new.names]
+    source = docs.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)], F.col(f"`{text}`").alias("_text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "_text"):
+            found = compute(block)
+            rows = [block.batch.column(i).slice(block.first, block.last - block.first) for i in range(len(kept))]
+            yield pa.record_batch(rows + [found[name] for name in new.names], names=[*kept, *new.names])
+
+    return source.mapInArrow(run, StructType([docs.schema[c] for c in kept] + new.fields))
