@@ -32,7 +32,7 @@ CLOSED, LETTERS, DIGITS, OTHERS, SPACED, BLANKS, ONE_LEFT, TWO_LEFT = range(8)
 space; letters that a contraction still takes."""
 
 #: Pieces a task keeps merged; forgetting only costs time.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -187,16 +187,16 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", keep: tup
         starts = piece_starts(points, ends)
         cuts, counts, ids, offsets = starts.tolist(), [], [], []
         for a, b in zip(np.searchsorted(starts, np.append(0, ends[:-1] + 1)).tolist(), np.searchsorted(starts, ends).tolist()):
-            own: list[int] = []
+            own = []
             for i in range(a, b):
                 piece = joined[cuts[i]:cuts[i + 1]]
                 found = merged.get(piece)
                 if found is None:
-                    found = merged[piece] = merge_piece(piece.encode(), ranks)
-                own += found
-            packed = np.array(own, "<u4")
-            counts.append(len(own))
-            ids.append(packed.tobytes())
+                    found = merged[piece] = np.array(merge_piece(piece.encode(), ranks), "<u4").tobytes()
+                own.append(found)
+            ids.append(b"".join(own))
+            packed = np.frombuffer(ids[-1], "<u4")
+            counts.append(len(packed))
             offsets.append((np.cumsum(sizes[packed], dtype="<u4") - sizes[packed]).astype("<u4").tobytes())
         if len(merged) > CACHED_PIECES:
             merged.clear()

@@ -1,7 +1,7 @@
 """Removal of word windows that an earlier document already has, by super-k-mer partitioning.
 
-Every window of ``window`` words has a minimiser: its word pair that comes first in a fixed order
-(longer pairs first, as they are rarer; a hash breaks ties).  Consecutive windows with the same
+Every window of ``window`` words has a minimiser: its word that comes first in a fixed order
+(longer words first, as they are rarer; a hash breaks ties).  Consecutive windows with the same
 minimiser form a super-k-mer.  It travels as one packed string to the bucket of its minimiser,
 where all windows with equal words meet.  Sorting them there gives each one's smallest document id.
 """
@@ -36,9 +36,8 @@ def _super_kmers(window: int, buckets: int):
             if n <= 0:
                 continue
             words, sizes = _word_hashes(hasher, block.data, starts, ends), ends - starts
-            pairs = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
-            long = np.minimum(sizes[:-1] + sizes[1:], 63).astype(np.uint64)
-            low = sliding_min((np.uint64(63) - long) << np.uint64(58) | pairs >> np.uint64(6), window - 1)
+            long = np.minimum(sizes, 63).astype(np.uint64)
+            low = sliding_min((np.uint64(63) - long) << np.uint64(58) | words >> np.uint64(6), window)
             valid = doc[:n] == doc[window - 1:]
             new = valid.copy()
             new[1:] &= ~valid[:-1] | (low[1:] != low[:-1])
@@ -124,7 +123,7 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str =
     input, not on what is left of it.
     """
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    buckets = seg.bucket_count(own, "text", 2.8)
+    buckets = seg.bucket_count(own, "text", 2.7)
     packed = (own.select("id", seg.text_version(F.col("text")).alias("version"), "text")
               .mapInArrow(_super_kmers(window, buckets), seg.PACKED))
     find = _repeats(window)

@@ -75,7 +75,7 @@ def pack(fields: list[np.ndarray], pieces: list[bytes]) -> bytes:
     ids, versions, starts, tags = fields
     columns = (ids, versions, starts, np.fromiter(map(len, pieces), np.int32, len(pieces)), tags)
     head = [column.astype(kind).tobytes() for column, kind in zip(columns, FIELDS.values())]
-    return zstandard.compress(b"".join([np.int32(len(pieces)).tobytes(), *head, *pieces]), 3)
+    return zstandard.compress(b"".join([np.int32(len(pieces)).tobytes(), *head, *pieces]), 4)
 
 
 def shipped(parts: Iterator[tuple[list[np.ndarray], list[bytes], tuple]], buckets: int) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text that one block holds at most, unless a single text is longer.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 #: ASCII white space: space and the codes 9 to 13.  Every other byte belongs to a word.
 WORD_BYTE = np.ones(256, bool)
