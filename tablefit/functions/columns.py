@@ -6,7 +6,6 @@ whole-stage code generation on the executors; none calls back into Python.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,13 +81,6 @@ def hash_uniform(seed: Column, tag: Column | str, key: Column) -> Column:
     return (h.cast("double") + F.lit(0.5)) / F.lit(TWO_POW_52)
 
 
-def hash_normal(seed: Column, tag: str, key: Column) -> Column:
-    """A repeatable standard normal value (Box-Muller on two hash uniforms)."""
-    u1 = hash_uniform(seed, F.lit(tag + ".u1"), key)
-    u2 = hash_uniform(seed, F.lit(tag + ".u2"), key)
-    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
-
-
 def round_half_even(c: Column, places: int) -> Column:
     """Round a double to ``places`` decimals as printed by NumPy.
 

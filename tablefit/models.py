@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.functions.columns import dot, log_loss, rms_distance, sigmoid
+from tablefit.functions.columns import all_finite, dot, is_finite, log_loss, rms_distance, sigmoid
 from tablefit.operators.kmeans import assign
 from tablefit.operators.moments import dataset_moments
 from tablefit.plans.clustering import KMeansRun, run_kmeans
@@ -48,6 +48,15 @@ def _history_frame(spark, rows) -> DataFrame:
     return spark.createDataFrame(rows, "step int, w array<double>, b double, loss double")
 
 
+def _check_rows(rows: DataFrame, width: int, labels: bool = False) -> None:
+    """Raise ValueError if a row can't be trained on: missing or infinite values, a wrong width, an unknown label."""
+    good = (F.size("features") == width) & all_finite(F.col("features")) & is_finite(F.col("y"))
+    good = good & F.col("y").isin(0.0, 1.0) if labels else good
+    bad = rows.where(~F.coalesce(good, F.lit(False))).count()
+    if bad:
+        raise ValueError(f"{bad} rows have missing values, another width or unknown labels")
+
+
 @dataclass(frozen=True)
 class LinearRegression:
     """Linear model x·w + b trained by gradient descent on half the mean squared error."""
@@ -87,6 +96,7 @@ class LinearRegression:
         """
         spark = df.sparkSession
         rows = _training_rows(df, features, label, id_col, batch_size)
+        _check_rows(rows, len(self.w))
         if batch_size is None:
             m = dataset_moments(rows).get(_ONE)
             if m is None:
@@ -104,7 +114,7 @@ class LinearRegression:
               int(batch_size), gradient, int(seed))],
             "start_id long, dataset_id long, w array<double>, b double, lr double, steps int, log_every int, "
             "batch_size int, gradient string, seed long")
-        out = minibatch_fit(spark, rows, start, logistic=logistic).collect()
+        out = minibatch_fit(spark, rows, start, logistic=logistic, first_step=self.steps_done).collect()
         final = [r for r in out if r["is_final"]][0]
         if final["status"] == "error":
             raise ValueError("batch_size exceeds the number of rows")
@@ -113,7 +123,7 @@ class LinearRegression:
         hist = [(r["step"], list(r["w"]), r["b"], r["loss"]) for r in out if not r["is_final"]]
         cls = type(self)
         extra = {"gradient": gradient} if logistic else {}
-        return cls(tuple(final["w"]), final["b"], steps_done=self.steps_done + final["steps_done"],
+        return cls(tuple(final["w"]), final["b"], steps_done=final["steps_done"],
                    history=_history_frame(spark, hist), **extra)
 
 
@@ -155,6 +165,7 @@ class LogisticRegression:
             id_col: str | None = None) -> "LogisticRegression":
         spark = df.sparkSession
         rows = _training_rows(df, feature, label, id_col, batch_size)
+        _check_rows(rows, 1, labels=True)
         if batch_size is not None:
             return LinearRegression._fit_batches(self, spark, rows, lr, steps, batch_size, seed, log_every,
                                                  logistic=True, gradient=self.gradient)

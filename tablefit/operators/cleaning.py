@@ -151,9 +151,3 @@ def clean_labelled(raw: DataFrame, datasets: DataFrame) -> DataFrame:
 def clean_points(raw: DataFrame, datasets: DataFrame) -> DataFrame:
     return clean_rows(raw.select("point_id", "dataset_id", "coords", "loaded_at"), datasets,
                       "cluster_points")
-
-
-def exact_copies(df: DataFrame) -> DataFrame:
-    """Drop rows equal in every column (null = null, NaN = NaN, arrays by element)."""
-    return df.dropDuplicates()
-

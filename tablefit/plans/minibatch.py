@@ -93,7 +93,7 @@ def _fold_pool(pdf: pd.DataFrame) -> pd.DataFrame:
         return X[pos], y[pos]
 
     out: list = []
-    w, b, status, done = _steps(X, y, p, 0, p["steps"], np.array(first["w"], dtype=np.float64),
+    w, b, status, done = _steps(X, y, p, int(first["first"]), p["steps"], np.array(first["w"], dtype=np.float64),
                                 float(first["b"]), positions, out)
     out.append(_final_row(p, w, b, status, done))
     return pd.DataFrame(out, columns=["start_id", "step", "w", "b", "loss", "is_final", "status",
@@ -138,14 +138,15 @@ def _fold_drawn(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def minibatch_fit(spark: SparkSession, rows: DataFrame, starts: DataFrame, logistic: bool,
-                  local_max_bytes: int = LOCAL_POOL_MAX_BYTES) -> DataFrame:
+                  local_max_bytes: int = LOCAL_POOL_MAX_BYTES, first_step: int = 0) -> DataFrame:
     """Mini-batch fits of ``starts`` on clean ``rows`` (row_id, dataset_id, features, y).
 
     Returns logged steps (is_final false) and one final row per start with
     status 'ok', 'diverged', 'empty' (no rows) or 'error' (batch larger than
     the dataset).  A null batch_size means the whole dataset every step.
     A start whose pool takes at most ``local_max_bytes`` as doubles runs in
-    one task; larger pools are joined in batch by batch.
+    one task; larger pools are joined in batch by batch.  A resumed fit passes
+    the steps already done as ``first_step``, so it draws the batches that follow.
     """
     # The rows are written once: counting, numbering and folding then read the
     # table instead of recomputing how it was derived (a shuffle per use).
@@ -162,10 +163,10 @@ def minibatch_fit(spark: SparkSession, rows: DataFrame, starts: DataFrame, logis
              for s, n, m in info if n == 0 or m > n]
     runnable = [(s, n, m) for s, n, m in info if 0 < n and m <= n]
     params_rows = [(int(s["start_id"]), int(s["dataset_id"]), [float(v) for v in s["w"]], float(s["b"]),
-                    float(s["lr"]), int(s["steps"]), s["log_every"], s["gradient"], int(s["seed"]), n, m,
-                    logistic) for s, n, m in runnable]
+                    float(s["lr"]), first_step + int(s["steps"]), s["log_every"], s["gradient"], int(s["seed"]), n, m,
+                    logistic, first_step) for s, n, m in runnable]
     params_schema = ("start_id long, dataset_id long, w array<double>, b double, lr double, steps int, "
-                     "log_every int, gradient string, seed long, n long, m long, logistic boolean")
+                     "log_every int, gradient string, seed long, n long, m long, logistic boolean, first int")
     def pool_bytes(r):
         return 8 * r[9] * (len(r[2]) + 2)
     small = [r for r in params_rows if pool_bytes(r) <= local_max_bytes]
@@ -188,7 +189,7 @@ def minibatch_fit(spark: SparkSession, rows: DataFrame, starts: DataFrame, logis
 
 def _fit_large(spark: SparkSession, pool: DataFrame, large: list, params_schema: str) -> DataFrame:
     """Chunked fits for starts whose pools exceed the in-task bound."""
-    state = {r[0]: (r[2], r[3], 0, "ok") for r in large}
+    state = {r[0]: (r[2], r[3], r[12], "ok") for r in large}
     logged = []
     by_id = {r[0]: r for r in large}
     while True:
@@ -203,7 +204,7 @@ def _fit_large(spark: SparkSession, pool: DataFrame, large: list, params_schema:
             chunk = max(1, CHUNK_BYTES // (8 * int(r[10]) * (width + 1)))
             hi = min(r[5], done + chunk)
             blocks.append((sid, r[1], r[8], r[9], r[10], done, hi))
-            params.append((sid, r[1], w, b, r[4], r[5], r[6], r[7], r[8], r[9], r[10], r[11], done, hi))
+            params.append((sid, r[1], w, b, r[4], r[5], r[6], r[7], r[8], r[9], r[10], r[11], r[12], done, hi))
         block_df = spark.createDataFrame(blocks, "start_id long, dataset_id long, seed long, n long, m long, "
                                                  "lo int, hi int")
         drawn = block_df.mapInPandas(_draws, "start_id long, dataset_id long, step int, slot int, idx long")

@@ -62,8 +62,9 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str, marker: str = "_SUCCESS") -> bool:
+        """Whether table ``name`` was written to its end; a stopped write leaves no marker."""
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        jpath = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(name), marker))
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(jpath))

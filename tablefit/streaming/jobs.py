@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import is_finite, utc_date, valid_array
@@ -141,9 +141,8 @@ def stream_cluster_assign(spark: SparkSession, base_dir: str, store: TableStore
                           files_per_batch: int = 1) -> DataFrame:
     """Nearest starting centroid of every streamed point, per start on its dataset.
 
-    Each micro-batch assigns its latest valid versions and writes a removal
-    marker for points whose latest version in the batch is invalid; the
-    result keeps, per (start, point), the assignment of the latest version.
+    Each micro-batch assigns its latest valid versions and marks every version
+    it saw; the result keeps the assignments of each point's latest version.
     """
     t = Tables(spark, base_dir)
     store = store or TableStore(spark)
@@ -162,11 +161,11 @@ def stream_cluster_assign(spark: SparkSession, base_dir: str, store: TableStore
         scored = assign(pts.where(F.col("status") == "ok"), starts).select(
             "start_id", "point_id", "loaded_at", F.lit(True).alias("valid"), "cluster",
             F.element_at("distances", F.col("cluster") + 1).alias("distance"))
-        removed = pts.where(F.col("status") != "ok").join(bounded_broadcast(starts.select("start_id", "dataset_id")),
-                                                          "dataset_id").select(
-            "start_id", "point_id", "loaded_at", F.lit(False).alias("valid"),
+        # Every version leaves a marker, so one that is invalid or in another dataset ends older assignments.
+        seen = pts.select(
+            F.lit(None).cast("long").alias("start_id"), "point_id", "loaded_at", F.lit(False).alias("valid"),
             F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
-        log.write(scored.unionByName(removed), epoch)
+        log.write(scored.unionByName(seen), epoch)
         pts.unpersist()
 
     try:
@@ -175,7 +174,8 @@ def stream_cluster_assign(spark: SparkSession, base_dir: str, store: TableStore
     finally:
         starts.unpersist()
     cur = log.latest(["start_id", "point_id"])
-    out = cur.where("valid").select("start_id", "point_id", F.col("cluster").cast("int"), "distance")
+    last = F.max("loaded_at").over(Window.partitionBy("point_id"))
+    out = cur.withColumn("_last", last).where("valid and loaded_at = _last").select("start_id", "point_id", F.col("cluster").cast("int"), "distance")
     return store.write(out, "stream_assignments")
 
 
@@ -209,8 +209,8 @@ def windowed_loss_monitor(spark: SparkSession, base_dir: str, store: TableStore
     logged by window; after each micro-batch, windows whose close time the
     arrival clock (greatest loaded_at so far) has passed are computed from
     their own log partitions and emitted once, and are never read again.
-    With ``flush_at_end`` the input is taken as finished once everything
-    available is read, and windows still open are emitted then.
+    With ``flush_at_end`` the returned table also has the windows still open, as
+    far as they have come; they are not emitted, and later runs complete them.
     """
     t = Tables(spark, base_dir)
     store = store or TableStore(spark)
@@ -251,10 +251,15 @@ def windowed_loss_monitor(spark: SparkSession, base_dir: str, store: TableStore
     try:
         run_available(spark, t.stream("regression_rows", files_per_batch), handle,
                       store.path("_checkpoint_windows"))
-        if flush_at_end:
-            emit(sorted(state["seen"] - state["done"]), 1_000_000_000)
+        still_open = sorted(state["seen"] - state["done"]) if flush_at_end else []
+        if still_open:
+            wins = spark.createDataFrame([(w,) for w in still_open], "window_start timestamp_ntz")
+            so_far = store.write(_window_results(arrivals.read().join(bounded_broadcast(wins), "window_start"), starts),
+                                 "open_windows")
     finally:
         starts.unpersist()
+    if still_open:
+        return emitted.read().drop("_epoch").unionByName(so_far) if emitted.exists() else so_far
     if not emitted.exists():
         return spark.createDataFrame([], "start_id long, window_start timestamp_ntz, n bigint, loss double, "
                                          "dropped bigint")
@@ -301,13 +306,21 @@ def stream_online_linear_fit(spark: SparkSession, base_dir: str, store: TableSto
         "start_id", "dataset_id", F.element_at("w", 1).alias("w"), "b", "lr").collect()
     kinds = t.datasets.select("dataset_id", "kind")
     state = {int(s["start_id"]): [float(s["w"]), float(s["b"]), 0, 0] for s in starts}
-    if params.exists():
-        for r in (params.read().groupBy("start_id")
+
+    def restore(before: int | None = None) -> None:
+        """Take up the parameters after the last epoch, or after the last one before a given epoch."""
+        if not any(before is None or e < before for e in params.epochs()):
+            return
+        for r in (params.read().where(F.lit(True) if before is None else F.col("_epoch") < before).groupBy("start_id")
                   .agg(F.max_by(F.struct("w", "b", "batches", "rows_seen"), "_epoch").alias("p")).collect()):
             state[int(r["start_id"])] = [r["p"]["w"], r["p"]["b"], r["p"]["batches"], r["p"]["rows_seen"]]
     info = {int(s["start_id"]): s for s in starts}
+    begun = []
 
     def handle(batch: DataFrame, epoch: int):
+        if not begun:  # a replayed epoch must not build on its own earlier result
+            restore(before=epoch)
+            begun.append(epoch)
         rows = _valid_regression(current_rows(batch.select(*_REG_COLS), "row_id"))
         rows = rows.join(bounded_broadcast(kinds.where(F.col("kind") == "simple")), "dataset_id")
         cur = spark.createDataFrame([(sid, int(info[sid]["dataset_id"]), st[0], st[1]) for sid, st in state.items()],
@@ -328,6 +341,8 @@ def stream_online_linear_fit(spark: SparkSession, base_dir: str, store: TableSto
 
     run_available(spark, t.stream("regression_rows", files_per_batch), handle,
                   store.path("_checkpoint_online"))
+    if not begun:
+        restore()
     out = spark.createDataFrame(
         [(sid, int(info[sid]["dataset_id"]), st[2], st[3], st[0], st[1]) for sid, st in state.items()],
         "start_id long, dataset_id long, batches int, rows_seen long, w double, b double")

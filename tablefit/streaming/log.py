@@ -31,7 +31,14 @@ class EpochLog:
         df.write.mode("overwrite").parquet(os.path.join(self.root, f"_epoch={int(epoch)}"))
 
     def exists(self) -> bool:
-        return self.store.exists(self.name)
+        return bool(self.epochs())
+
+    def epochs(self) -> list[int]:
+        """Epochs that were written to their end."""
+        jvm = self.store.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "_epoch=*", "_SUCCESS"))
+        fs = pattern.getFileSystem(self.store.spark.sparkContext._jsc.hadoopConfiguration())
+        return [int(f.getPath().getParent().getName().split("=")[1]) for f in fs.globStatus(pattern) or []]
 
     def read(self) -> DataFrame:
         return self.store.spark.read.parquet(self.root)

@@ -65,3 +65,18 @@ def test_one_feature_kmeans(spark):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([0.0, 1.0, 10.0, 11.0])], "point_id long, v double")
     res = KMeans(((0.0,), (5.0,))).fit(df, features="v")
     assert sorted(c[0] for c in res.centroids.tolist()) == pytest.approx([0.5, 10.5])
+
+
+def test_resumed_batches_continue_the_draws(spark):
+    df = spark.createDataFrame([(i, i / 50, 3 * i / 50 + 1) for i in range(200)], "row_id long, x double, y double")
+    fit = dict(lr=0.05, batch_size=10, seed=4, features="x", label="y", id_col="row_id")
+    whole = LinearRegression((0.0,), 0.0).fit(df, steps=20, **fit)
+    halves = LinearRegression((0.0,), 0.0).fit(df, steps=10, **fit).fit(df, steps=10, **fit)
+    assert halves.w == whole.w and halves.b == whole.b and halves.steps_done == 20
+
+
+@pytest.mark.parametrize("bad", [(1.0, 2), (None, 1), (float("nan"), 0)])
+def test_rows_that_cannot_be_trained_on_raise(spark, bad):
+    df = spark.createDataFrame([(0.5, 1), (0.1, 0), bad], "x double, y int")
+    with pytest.raises(ValueError):
+        LogisticRegression((0.0,), 0.0).fit(df, steps=2, batch_size=None)
