@@ -32,7 +32,7 @@ CLOSED, LETTERS, DIGITS, OTHERS, SPACED, BLANKS, ONE_LEFT, TWO_LEFT = range(8)
 space; letters that a contraction still takes."""
 
 #: Pieces a task keeps merged; forgetting only costs time.
-CACHED_PIECES = 100_000
+CACHED_PIECES = 250_000
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
