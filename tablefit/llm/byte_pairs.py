@@ -31,7 +31,7 @@ CLOSED, LETTERS, DIGITS, OTHERS, SPACED, BLANKS, ONE_LEFT, TWO_LEFT = range(8)
 """States: nothing open; a run of letters, digits or others; a space that joins what follows; white
 space; letters that a contraction still takes."""
 
-#: Pieces a task keeps merged; forgetting only costs time.
+#: Pieces a Python worker keeps merged, across its tasks; forgetting only costs time.
 CACHED_PIECES = 250_000
 
 
@@ -150,6 +150,70 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts if p is not None]
 
 
+class PairTable:
+    """Merges many short pieces side by side: each step joins one pair of neighbours in every piece."""
+
+    #: Bytes of the longest piece merged this way; longer ones go through ``merge_piece``.
+    WIDTH = 16
+    NONE = np.int64(1 << 40)
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        joined = {ranks[t[:i]] << 32 | ranks[t[i:]]: rank for t, rank in ranks.items()
+                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+        self.keys = np.array(sorted(joined), np.int64)
+        self.joined = np.array([joined[k] for k in self.keys.tolist()], np.int64)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each pair forms; NONE where it forms none or a part is missing (-1)."""
+        keys = np.where((left < 0) | (right < 0), -1, left << 32 | right)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.joined[at], self.NONE)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of every piece."""
+        out: list[bytes] = [b""] * len(pieces)
+        short = []
+        for i, piece in enumerate(pieces):
+            if piece in self.ranks or len(piece) > self.WIDTH:
+                out[i] = np.array(merge_piece(piece, self.ranks), "<u4").tobytes()
+            else:
+                short.append(i)
+        if not short:
+            return out
+        flat = np.frombuffer(b"".join([pieces[i].ljust(self.WIDTH, b"\0") for i in short]), np.uint8)
+        sizes = np.array([len(pieces[i]) for i in short])
+        # One column per piece, so that every operation runs along the pieces.
+        parts = self.bytes[flat.reshape(-1, self.WIDTH).T]
+        parts[np.arange(self.WIDTH)[:, None] >= sizes] = -1
+        ranks = self._rank(parts[:-1], parts[1:])
+        rows = np.array(short)
+        while len(rows):
+            # The lowest rank, and the leftmost place that has it.
+            best = (ranks * self.WIDTH + np.arange(len(ranks))[:, None]).min(axis=0, initial=self.NONE * self.WIDTH)
+            rank, place = np.divmod(best, self.WIDTH)
+            done = rank == self.NONE
+            if done.any():
+                ids = np.ascontiguousarray(parts[:, done].T)
+                packed, width = ids.astype("<u4").tobytes(), 4 * len(parts)
+                for k, (row, n) in enumerate(zip(rows[done].tolist(), (ids >= 0).sum(axis=1).tolist())):
+                    out[row] = packed[k * width:k * width + 4 * n]
+                going = ~done
+                rows, parts, ranks, rank, place = rows[going], parts[:, going], ranks[:, going], rank[going], place[going]
+                if not len(rows):
+                    break
+            column, level = np.arange(len(rows)), np.arange(len(parts) - 1)[:, None]
+            parts = np.where(level <= place, parts[:-1], parts[1:])
+            parts[place, column] = rank
+            ranks = np.where(level[:-1] < place, ranks[:-1], ranks[1:])
+            after = np.flatnonzero(place < len(ranks))
+            ranks[place[after], after] = self._rank(rank[after], parts[place[after] + 1, after])
+            before = np.flatnonzero(place > 0)
+            ranks[place[before] - 1, before] = self._rank(parts[place[before] - 1, before], rank[before])
+        return out
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks of a file with one base64 token and its rank per line."""
     with open(path, "rb") as lines:
@@ -161,6 +225,26 @@ def _shared_ranks(name: str) -> dict[bytes, int]:
     return read_ranks(SparkFiles.get(name))
 
 
+@cache
+def _shared_sizes(name: str) -> np.ndarray:
+    """Bytes of every token, by rank."""
+    ranks = _shared_ranks(name)
+    sizes = np.zeros(max(ranks.values()) + 1, np.uint32)
+    sizes[list(ranks.values())] = [len(t) for t in ranks]
+    return sizes
+
+
+@cache
+def _shared_pairs(name: str) -> PairTable:
+    return PairTable(_shared_ranks(name))
+
+
+@cache
+def _shared_merged(name: str) -> dict[str, bytes]:
+    """Pieces seen so far and their packed token ids."""
+    return {}
+
+
 @cache
 def _shared_tokens(name: str) -> dict[int, bytes]:
     return {rank: token for token, rank in _shared_ranks(name).items()}
@@ -174,32 +258,26 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", keep: tup
     special tokens are ordinary text.  The rank file is sent to every executor.
     """
     docs.sparkSession.sparkContext.addFile(ranks_file)
-    name, merged = os.path.basename(ranks_file), {}
+    name = os.path.basename(ranks_file)
 
     def compute(block: TextBlock) -> dict[str, pa.Array]:
-        ranks = _shared_ranks(name)
-        sizes = np.zeros(max(ranks.values()) + 1, np.uint32)
-        sizes[list(ranks.values())] = [len(t) for t in ranks]
+        sizes, merged = _shared_sizes(name), _shared_merged(name)
+        if len(merged) > CACHED_PIECES:
+            merged.clear()
         texts = [t.decode() for t in block.texts()]
         joined = "\0".join([*texts, ""])
         points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         ends = np.cumsum([len(t) + 1 for t in texts]) - 1
         starts = piece_starts(points, ends)
         cuts, counts, ids, offsets = starts.tolist(), [], [], []
+        pieces = list(map(joined.__getitem__, map(slice, cuts, cuts[1:])))
+        new = list(set(pieces).difference(merged))
+        merged.update(zip(new, _shared_pairs(name).merge([piece.encode() for piece in new])))
         for a, b in zip(np.searchsorted(starts, np.append(0, ends[:-1] + 1)).tolist(), np.searchsorted(starts, ends).tolist()):
-            own = []
-            for i in range(a, b):
-                piece = joined[cuts[i]:cuts[i + 1]]
-                found = merged.get(piece)
-                if found is None:
-                    found = merged[piece] = np.array(merge_piece(piece.encode(), ranks), "<u4").tobytes()
-                own.append(found)
-            ids.append(b"".join(own))
+            ids.append(b"".join(map(merged.__getitem__, pieces[a:b])))
             packed = np.frombuffer(ids[-1], "<u4")
             counts.append(len(packed))
             offsets.append((np.cumsum(sizes[packed], dtype="<u4") - sizes[packed]).astype("<u4").tobytes())
-        if len(merged) > CACHED_PIECES:
-            merged.clear()
         return {"n_tokens": pa.array(counts, pa.int64()), "ids": pa.array(ids, pa.binary()),
                 "offsets": pa.array(offsets, pa.binary())}
     return map_texts(docs, compute, "n_tokens long, ids binary, offsets binary", keep, text)

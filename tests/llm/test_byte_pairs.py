@@ -41,3 +41,11 @@ def test_ids_and_round_trip_match_the_library(spark, ranks_file):
         starts = np.frombuffer(got[i].offsets, "<u4").tolist()
         assert starts == [sum(map(len, map(own.decode_single_token_bytes, want[:k]))) for k in range(len(want))][:len(starts)] \
             if len(want) < 80 else len(starts) == len(want)
+
+
+def test_pieces_merged_side_by_side_equal_single_merges(ranks_file):
+    ranks, rng = bp.read_ranks(ranks_file), random.Random(5)
+    pieces = [bytes(rng.choice(b"aeinrst h\0\xc3\xa9!") for _ in range(rng.randint(1, 24))) for _ in range(5000)]
+    expected = [np.array(bp.merge_piece(piece, ranks), "<u4").tobytes() for piece in pieces]
+    assert bp.PairTable(ranks).merge(pieces) == expected
+    assert bp.PairTable(ranks).merge([]) == []
