@@ -352,6 +352,41 @@ def kmeans_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.write(out, "kmeans_assignments")
 
 
+def kmeans_start_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of point pairs that two starts of a dataset treat alike: together in both, or apart in both.
+
+    Both starts label a point in one pass, and only the counts of their label combinations are
+    shuffled; pairs of points are counted from those, never formed.
+    """
+    t, pts, runs = _full_runs(spark, base_dir)
+    cents = _last_used(spark, runs)
+    sides = [cents.select("dataset_id", F.col("start_id").alias(f"start_{s}"), F.col("cents").alias(f"cents_{s}"))
+             for s in "ab"]
+    pairs = bounded_broadcast(sides[0].join(sides[1], "dataset_id").where("start_a < start_b"))
+    labels = [argmin_first(distances(F.col("coords"), F.col(f"cents_{s}"))).alias(s) for s in "ab"]
+    cells = TableStore(spark).write(pts.join(pairs, "dataset_id").select("start_a", "start_b", *labels)
+                                    .groupBy("start_a", "start_b", "a", "b").count(), "kmeans_label_counts")
+
+    def squares(name: str, *by: str) -> DataFrame:
+        """Sum of squared group sizes per pair of starts, in exact arithmetic."""
+        size = F.col("size").cast("decimal(19,0)")
+        return (cells.groupBy("start_a", "start_b", *by).agg(F.sum("count").alias("size"))
+                .groupBy("start_a", "start_b").agg(F.sum(size * size).alias(name)))
+
+    n = F.coalesce("n_points", F.lit(0).cast("long"))
+    found = (cells.groupBy("start_a", "start_b").agg(F.sum("count").alias("n_points"))
+             .join(squares("in_a", "a"), ["start_a", "start_b"]).join(squares("in_b", "b"), ["start_a", "start_b"])
+             .join(squares("in_both", "a", "b"), ["start_a", "start_b"]))
+    starts = t.centroid_starts.select("dataset_id", "start_id").distinct()
+    stored = (starts.withColumnRenamed("start_id", "start_a")
+              .join(starts.withColumnRenamed("start_id", "start_b"), "dataset_id").where("start_a < start_b"))
+    unlike = (F.col("in_a") + F.col("in_b") - 2 * F.col("in_both")).cast("double")
+    every = F.col("n_points").cast("double") * (F.col("n_points") - 1)
+    return stored.join(found, ["start_a", "start_b"], "left").select(
+        "dataset_id", "start_a", "start_b", n.alias("n_points"),
+        F.when(F.col("n_points") > 1, 1 - unlike / every).alias("agreement"))
+
+
 def _final_centroid_rows(spark, runs: list[KMeansRun]) -> DataFrame:
     rows = []
     for r in runs:

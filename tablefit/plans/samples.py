@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.functions.columns import round_half_even
 from tablefit.operators.cleaning import bounded_broadcast, clean_features, clean_labelled, clean_regression
 from tablefit.operators.sampling import batch_positions, pool_index, random_permutation, smallest_per_group
 from tablefit.operators.scoring import starts_of
@@ -102,20 +103,46 @@ def linear_fit_minibatch_history(spark: SparkSession, base_dir: str) -> DataFram
         "start_id", "step", "w", "b", "loss")
 
 
-def logistic_fit_minibatch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final weight and intercept of every logistic start trained on one random batch per step."""
+def _logistic_minibatch(spark: SparkSession, base_dir: str, every_step: bool = False) -> DataFrame:
     t = Tables(spark, base_dir)
     rows = _two_class_rows(t).select("row_id", "dataset_id", F.array("x").alias("features"),
                                      F.col("label").cast("double").alias("y"))
     starts = starts_of(t.model_starts, "logistic")
-    steps = TableStore(spark).write(minibatch_fit(spark, rows, starts, logistic=True),
-                                    "logistic_minibatch_steps")
-    meta = t.model_starts.select("start_id", "dataset_id", "batch_size")
+    if every_step:
+        starts = starts.withColumn("log_every", F.lit(1))
+    return TableStore(spark).write(minibatch_fit(spark, rows, starts, logistic=True), "logistic_minibatch_steps")
+
+
+def logistic_fit_minibatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final weight and intercept of every logistic start trained on one random batch per step."""
+    steps = _logistic_minibatch(spark, base_dir)
+    meta = Tables(spark, base_dir).model_starts.select("start_id", "dataset_id", "batch_size")
     return (steps.where("is_final").join(bounded_broadcast(meta), "start_id")
             .select("start_id", "dataset_id", "n_rows", "batch_size", "steps_done",
                     F.element_at("w", 1).alias("w"), "b", "status"))
 
 
+def logistic_fit_minibatch_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-entropy of every batch of each logistic fit, and the parameters before its update.
+
+    Starts whose batch exceeds their dataset have no steps; they are written to an error table.
+    """
+    steps = _logistic_minibatch(spark, base_dir, every_step=True)
+    TableStore(spark).write(steps.where("is_final and status = 'error'").select("start_id", "n_rows"),
+                            "logistic_minibatch_errors")
+    return steps.where(~F.col("is_final")).select("start_id", "step", F.element_at("w", 1).alias("w"), "b", "loss")
+
+
+def printed_minibatch_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logged batch losses of all mini-batch fits as printed: 2 places for linear, 4 for logistic models."""
+    logged = _linear_minibatch(spark, base_dir).unionByName(_logistic_minibatch(spark, base_dir))
+    meta = Tables(spark, base_dir).model_starts.select("start_id", "model", "steps")
+    loss = F.when(F.col("model") == "linear", round_half_even(F.col("loss"), 2)).otherwise(
+        round_half_even(F.col("loss"), 4))
+    return logged.where(~F.col("is_final")).join(bounded_broadcast(meta), "start_id").select(
+        "start_id", "step", "model", "steps", loss.alias("loss"))
+
+
 HEAD_ROWS_SQL = """
 WITH cur AS (
   SELECT l.* FROM (SELECT * FROM labelled_points
