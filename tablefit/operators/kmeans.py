@@ -6,12 +6,14 @@ goes to the lowest centroid index.
 
 Centroids of every start travel as one small array-of-arrays column joined
 to the points of their dataset, so assignment is a projection that never
-shuffles the points; the update is one grouped aggregate keyed by (start,
-cluster), which is partially aggregated on every map task.
+shuffles the points.  For the update every task folds its points into one row
+of sums per (start, cluster) with NumPy, and a grouped aggregate merges them.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ from pyspark.sql import functions as F
 from tablefit.functions.columns import argmin_first, rms_distance
 from tablefit.operators.cleaning import bounded_broadcast
 
+_SUMS_SCHEMA = "start_id long, cluster int, size long, first_point_id long, sums array<double>"
+_SUMS_ARROW = pa.schema([("start_id", pa.int64()), ("cluster", pa.int32()), ("size", pa.int64()),
+                         ("first_point_id", pa.int64()), ("sums", pa.list_(pa.float64()))])
+
 
 def distances(coords: Column, cents: Column) -> Column:
     """Array of rms distances from a point to every centroid, in centroid order."""
@@ -37,11 +43,62 @@ def assign(points: DataFrame, cents: DataFrame, cents_rows: int | None = None) -
                   .withColumn("cluster", argmin_first(F.col("distances"))))
 
 
-def cluster_sums(assigned: DataFrame, width: int) -> DataFrame:
-    """Per (start, cluster): member count, smallest member point_id and coordinate sums."""
-    sums = [F.sum(F.get(F.col("coords"), j)).alias(f"s{j}") for j in range(width)]
-    return assigned.groupBy("start_id", "cluster").agg(
-        F.count(F.lit(1)).alias("size"), F.min("point_id").alias("first_point_id"), *sums)
+def _partial_sums(starts: list[tuple[int, int, np.ndarray]]):
+    """Folds a task's points into one (size, smallest id, sums) row per start and cluster."""
+    def run(batches):
+        acc: dict[tuple[int, int], list] = {}
+        for batch in batches:
+            ids, owners = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("point_id", "dataset_id"))
+            for ds in np.unique(owners):
+                at = np.flatnonzero(owners == ds)
+                X = batch.column("coords").take(pa.array(at)).flatten().to_numpy(zero_copy_only=False)
+                X = X.reshape(len(at), -1)
+                for sid, own, cents in starts:
+                    if own != ds:
+                        continue
+                    labels = _nearest(X, cents)
+                    for c in np.unique(labels):
+                        mine = labels == c
+                        part = [int(mine.sum()), int(ids[at][mine].min()), X[mine].sum(axis=0)]
+                        old = acc.get((sid, int(c)))
+                        acc[(sid, int(c))] = part if old is None else [
+                            old[0] + part[0], min(old[1], part[1]), old[2] + part[2]]
+        rows = [{"start_id": s, "cluster": c, "size": n, "first_point_id": i, "sums": v.tolist()}
+                for (s, c), (n, i, v) in acc.items()]
+        yield pa.RecordBatch.from_pylist(rows, schema=_SUMS_ARROW)
+    return run
+
+
+def _nearest(X: np.ndarray, cents: np.ndarray) -> np.ndarray:
+    """Index of the nearest centroid per row, summed in coordinate order as :func:`distances` does."""
+    if X.shape[1] != cents.shape[1]:
+        raise ValueError(f"centroids have {cents.shape[1]} coordinates, points {X.shape[1]}")
+    acc = np.zeros((len(X), len(cents)))
+    for j in range(X.shape[1]):
+        diff = X[:, j:j + 1] - cents[None, :, j]
+        acc += diff * diff
+    return np.argmin(np.sqrt(acc / X.shape[1]), axis=1)
+
+
+def cluster_sums(points: DataFrame, starts: list[tuple[int, int, np.ndarray]]) -> dict[int, dict[int, tuple]]:
+    """Label ``points`` by the nearest centroid of every start and sum each cluster's members.
+
+    ``starts`` holds (start_id, dataset_id, centroids).  Returns, per start and
+    occupied cluster, the member count, smallest member point_id and coordinate
+    sums.  Tasks emit one row per start and cluster, whatever the number of points.
+    """
+    width = max(c.shape[1] for _, _, c in starts)
+    partial = (points.select("point_id", "dataset_id", "coords")
+               .mapInArrow(_partial_sums(starts), _SUMS_SCHEMA))
+    merged = partial.groupBy("start_id", "cluster").agg(
+        F.sum("size").alias("size"), F.min("first_point_id").alias("first_point_id"),
+        F.array(*[F.sum(F.get("sums", F.lit(j))) for j in range(width)]).alias("sums"))
+    widths = {sid: c.shape[1] for sid, _, c in starts}
+    found: dict[int, dict[int, tuple]] = {}
+    for r in merged.collect():
+        found.setdefault(r["start_id"], {})[r["cluster"]] = (
+            r["size"], r["first_point_id"], np.array(r["sums"][:widths[r["start_id"]]], dtype=np.float64))
+    return found
 
 
 def cache_spread(points: DataFrame, key: str) -> DataFrame:

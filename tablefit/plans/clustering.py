@@ -1,13 +1,10 @@
 """k-means jobs: Lloyd iterations from stored starting centroids, and their reports.
 
-A start whose dataset's clean points take at most LOCAL_POINTS_MAX_BYTES runs
-all its iterations inside one task (one task per start, the size checked by a
-count first).  Every other start runs one distributed job per iteration
-(assign, then one grouped aggregate); the driver only receives at most k rows
+Every iteration is one distributed job for all unfinished starts: each task
+labels its own points and folds them into member counts and coordinate sums,
+and a grouped aggregate merges those.  The driver only receives at most k rows
 per start and renumbers them.  The next iteration is planned from the same
-persisted points with new centroid literals, so lineage stays one iteration
-deep.  Both paths sum distances in coordinate order and share the update and
-stopping rules below.
+persisted points with new centroids, so lineage stays one iteration deep.
 
 Numbering rule: after an update, occupied clusters are
 renumbered by their smallest member point_id, and unoccupied centroids are
@@ -21,20 +18,16 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import argmin_first, hash_uniform
 from tablefit.operators.cleaning import bounded_broadcast, clean_points
 from tablefit.operators.kmeans import assign, cache_spread, cluster_sums, distances
-from tablefit.operators.sampling import per_group_tasks
 from tablefit.sinks.store import TableStore
 from tablefit.sources.tables import Tables
 
 TOLERANCE = 1e-12
-#: Largest dataset (bytes of its clean points) whose k-means starts run inside one task.
-LOCAL_POINTS_MAX_BYTES = 256 * 1024 * 1024
 
 
 @dataclass
@@ -75,71 +68,12 @@ def _update(used: np.ndarray, sizes, sums, first_ids, renumber: bool):
     return new, new_sizes, order
 
 
-_ITER_SCHEMA = ("start_id long, iteration int, used array<array<double>>, sizes array<long>, "
-                "first_ids array<long>, new array<array<double>>, new_sizes array<long>, "
-                "old_index array<int>, converged boolean")
-
-
-def _lloyd_in_task(pdf: pd.DataFrame) -> pd.DataFrame:
-    """All iterations of one start over its dataset's points, held in this task."""
-    pdf = pdf.sort_values("point_id")
-    first = pdf.iloc[0]
-    sid, max_iter, renumber = int(first["start_id"]), int(first["max_iter"]), bool(first["renumber"])
-    cents = np.array([np.asarray(c, dtype=np.float64) for c in first["cents"]])
-    X = np.vstack(pdf["coords"].to_numpy()).astype(np.float64)
-    ids = pdf["point_id"].to_numpy()
-    k, d = cents.shape
-    records, converged = [], False
-    for number in range(1, max_iter + 1):
-        acc = np.zeros((X.shape[0], k))
-        for j in range(d):                 # coordinate order, as the distributed path sums
-            diff = X[:, j:j + 1] - cents[None, :, j]
-            acc = acc + diff * diff
-        labels = np.argmin(np.sqrt(acc / d), axis=1)
-        sizes = np.bincount(labels, minlength=k)
-        sums = np.zeros((k, d))
-        np.add.at(sums, labels, X)
-        first_ids = [None] * k
-        occ, at = np.unique(labels, return_index=True)
-        for c, i in zip(occ, at):
-            first_ids[int(c)] = int(ids[i])
-        new, new_sizes, order = _update(cents, sizes, sums, first_ids, renumber)
-        records.append((sid, number, cents.tolist(), [int(v) for v in sizes], first_ids, new.tolist(),
-                        [int(v) for v in new_sizes], [int(v) for v in order]))
-        if not _moved(new, cents):
-            converged = True
-            break
-        cents = new
-    return pd.DataFrame([r + (converged,) for r in records],
-                        columns=["start_id", "iteration", "used", "sizes", "first_ids", "new", "new_sizes",
-                                 "old_index", "converged"])
-
-
-def _run_in_tasks(spark: SparkSession, pts: DataFrame, runs: dict, current: dict, local: list,
-                  renumber: bool) -> None:
-    """Run the starts in ``local`` one task each and record their iterations in ``runs``."""
-    table = spark.createDataFrame(
-        [(s, runs[s].dataset_id, current[s].tolist(), runs[s].max_iter, renumber) for s in local],
-        "start_id long, dataset_id long, cents array<array<double>>, max_iter int, renumber boolean")
-    joined = pts.join(bounded_broadcast(table, rows=len(local)), "dataset_id")
-    recs = (per_group_tasks(joined, "start_id", len(local))
-            .groupBy("start_id").applyInPandas(_lloyd_in_task, _ITER_SCHEMA).collect())
-    for r in sorted(recs, key=lambda r: (r["start_id"], r["iteration"])):
-        run = runs[int(r["start_id"])]
-        run.iterations.append(Iteration(int(r["iteration"]), np.array(r["used"], dtype=np.float64),
-                                        list(r["sizes"]), list(r["first_ids"]),
-                                        np.array(r["new"], dtype=np.float64), list(r["new_sizes"]),
-                                        list(r["old_index"])))
-        run.converged = bool(r["converged"])
-
-
 def run_kmeans(spark: SparkSession, points: DataFrame, starts: DataFrame, renumber: bool = True,
-               max_iter_cap: int | None = None,
-               local_max_bytes: int = LOCAL_POINTS_MAX_BYTES) -> list[KMeansRun]:
+               max_iter_cap: int | None = None) -> list[KMeansRun]:
     """Run every start in ``starts`` (centroid_starts rows) on its dataset's clean ``points``.
 
-    Starts on datasets whose points take at most ``local_max_bytes`` run in one
-    task each; the others run one distributed job per iteration.
+    All unfinished starts share one job per iteration.  A start whose dataset
+    has no points gets no iterations.
     """
     runs: dict[int, KMeansRun] = {}
     cents: dict[int, dict[int, list]] = {}
@@ -154,44 +88,20 @@ def run_kmeans(spark: SparkSession, points: DataFrame, starts: DataFrame, renumb
     current = {sid: run.start for sid, run in runs.items()}
     active = [sid for sid, run in runs.items() if run.max_iter > 0]
     points = points.select("point_id", "dataset_id", "coords")
-    if active:
-        shape = {int(r["dataset_id"]): (int(r["n"]), int(r["width"])) for r in points.groupBy("dataset_id")
-                 .agg(F.count(F.lit(1)).alias("n"), F.max(F.size("coords")).alias("width")).collect()}
-        active = [s for s in active if runs[s].dataset_id in shape]      # no points: nothing to iterate
-
-        def fits_in_task(s):
-            n, width = shape[runs[s].dataset_id]
-            c = current[s]
-            return (8 * n * (width + 1) <= local_max_bytes and c.shape[1] == width
-                    and bool(np.all(np.isfinite(c))))
-        local = [s for s in active if fits_in_task(s)]
-        if local:
-            _run_in_tasks(spark, points, runs, current, local, renumber)
-        active = [s for s in active if s not in set(local)]
-    pts = cache_spread(points, "point_id") if active else None
-    schema = "start_id long, dataset_id long, cents array<array<double>>"
+    repeated = any(runs[s].max_iter > 1 for s in active)
+    pts = cache_spread(points, "point_id") if repeated else points
     try:
         while active:
-            width = max(current[s].shape[1] for s in active)
-            table = spark.createDataFrame(
-                [(s, runs[s].dataset_id, current[s].tolist()) for s in active], schema)
-            rows = cluster_sums(assign(pts, table, cents_rows=len(active)), width).collect()
-            by_start: dict[int, list] = {}
-            for r in rows:
-                by_start.setdefault(int(r["start_id"]), []).append(r)
+            found = cluster_sums(pts, [(s, runs[s].dataset_id, current[s]) for s in active])
             still = []
             for s in active:
+                if s not in found:            # no points for this dataset: nothing to iterate
+                    continue
                 run, used = runs[s], current[s]
                 k, d = used.shape
-                got = by_start.get(s)
-                if not got:            # no points for this dataset: nothing to iterate
-                    continue
-                sizes, first_ids, sums = [0] * k, [None] * k, [np.zeros(d) for _ in range(k)]
-                for r in got:
-                    c = int(r["cluster"])
-                    sizes[c] = int(r["size"])
-                    first_ids[c] = int(r["first_point_id"])
-                    sums[c] = np.array([r[f"s{j}"] for j in range(d)], dtype=np.float64)
+                sizes, first_ids, sums = [0] * k, [None] * k, np.zeros((k, d))
+                for c, (size, first_id, total) in found[s].items():
+                    sizes[c], first_ids[c], sums[c] = size, first_id, total
                 new, new_sizes, order = _update(used, sizes, sums, first_ids, renumber)
                 run.iterations.append(Iteration(len(run.iterations) + 1, used, sizes, first_ids, new,
                                                 new_sizes, order))
@@ -202,7 +112,7 @@ def run_kmeans(spark: SparkSession, points: DataFrame, starts: DataFrame, renumb
                 current[s] = new
             active = still
     finally:
-        if pts is not None:
+        if repeated:
             pts.unpersist()
     return list(runs.values())
 
@@ -260,7 +170,8 @@ def _fit_inputs(spark: SparkSession, base_dir: str):
 
 
 def _first_iterations(spark: SparkSession, base_dir: str) -> list[KMeansRun]:
-    t, pts = _fit_inputs(spark, base_dir)
+    """One pass over the points, so they are neither written nor cached first."""
+    t, pts = _blob_inputs(spark, base_dir)
     return run_kmeans(spark, pts, t.centroid_starts, max_iter_cap=1)
 
 

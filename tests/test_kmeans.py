@@ -35,14 +35,12 @@ def brute(P, ids, C, max_iter, renumber=True):
 
 
 @pytest.mark.parametrize("renumber", [True, False])
-@pytest.mark.parametrize("in_task", [True, False])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_runs_match_brute_force(spark, request, folder, renumber, in_task):
+def test_runs_match_brute_force(spark, request, folder, renumber):
     t = Tables(spark, request.getfixturevalue(folder))
     pts = clean_points(t.cluster_points, t.datasets).select("point_id", "dataset_id", "coords")
     pdf = pts.toPandas()
-    runs = run_kmeans(spark, pts, t.centroid_starts, renumber=renumber,
-                      **({} if in_task else {"local_max_bytes": 0}))
+    runs = run_kmeans(spark, pts, t.centroid_starts, renumber=renumber)
     for run in runs:
         g = pdf[pdf.dataset_id == run.dataset_id]
         if len(g) == 0:
