@@ -7,10 +7,11 @@ loss every ``log_every`` steps, and updates weight and intercept together.
 A batch larger than the dataset is an error for that start; no early stop.
 
 Steps are sequential by nature, but the rows they touch are bounded by
-steps x batch_size, not by the table.  Pools up to a checked size in bytes
-(rows times width) are folded in one task per start; beyond it, batches are drawn on
-the executors, joined to the numbered pool by position, and folded per start
-in chunks of steps whose size is bounded by memory.
+steps x batch_size, not by the table.  The positions a run of steps draws are
+found on the executors and joined to the numbered pool; one task per start
+then folds those steps over the drawn rows alone.  A run is as long as its rows
+fit CHUNK_BYTES.  A single batch above that bound is never gathered: its
+gradient is a distributed sum, one job per step.
 """
 
 from __future__ import annotations
@@ -21,17 +22,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tablefit.operators.cleaning import bounded_broadcast
-from tablefit.operators.sampling import BatchDraws, per_group_tasks, pool_index
+
+from tablefit.operators.sampling import STEPS_PER_BLOCK, BatchDraws, per_group_tasks, pool_index
 from tablefit.sinks.store import TableStore
 
-#: Largest pool (bytes of one dataset's features and targets) folded inside one task.
-LOCAL_POOL_MAX_BYTES = 256 * 1024 * 1024
-#: Bytes of batch rows one fold task may hold when batches are joined in.
+#: Bytes of drawn rows (features and targets as doubles) one fold task may hold.
 CHUNK_BYTES = 64 * 1024 * 1024
 
 STEP_SCHEMA = ("start_id long, step int, w array<double>, b double, loss double, is_final boolean, "
                "status string, n_rows long, steps_done int")
+STEP_COLUMNS = ["start_id", "step", "w", "b", "loss", "is_final", "status", "n_rows", "steps_done"]
+BLOCK_SCHEMA = "start_id long, dataset_id long, seed long, n long, m long, lo int, hi int"
+POSITION_SCHEMA = "start_id long, dataset_id long, idx long"
 
 
 def _batch_update(X, y, w, b, logistic: bool, squared: bool, want_loss: bool):
@@ -46,178 +48,153 @@ def _batch_update(X, y, w, b, logistic: bool, squared: bool, want_loss: bool):
     return (g[:, None] * X).mean(axis=0), float(np.mean(g)), loss
 
 
-def _steps(X, y, params: dict, first_step: int, last_step: int, w, b, positions_of, out: list):
-    """Run steps [first_step, last_step); returns (w, b, status, steps done)."""
-    sid, lr = params["start_id"], params["lr"]
-    log_every = params["log_every"]
-    logistic, squared = params["logistic"], params["squared"]
-    with np.errstate(all="ignore"):
-        for s in range(first_step, last_step):
-            Xb, yb = positions_of(s)
-            want = bool(log_every) and s % log_every == 0
-            gw, gb, loss = _batch_update(Xb, yb, w, b, logistic, squared, want)
-            if want and loss is not None and np.all(np.isfinite(w)) and math.isfinite(b) and math.isfinite(loss):
-                out.append((sid, s, w.tolist(), b, loss, False, None, params["n"], None))
-            if not (np.all(np.isfinite(w)) and math.isfinite(b) and np.all(np.isfinite(gw)) and math.isfinite(gb)):
-                return w, b, "diverged", s
-            w, b = w - lr * gw, b - lr * gb
-    return w, b, "ok", last_step
-
-
-def _params(first) -> dict:
-    return {"start_id": int(first["start_id"]), "lr": float(first["lr"]),
-            "log_every": int(first["log_every"]) if pd.notna(first["log_every"]) else 0,
-            "logistic": bool(first["logistic"]), "squared": first["gradient"] != "log_loss",
-            "n": int(first["n"]), "m": int(first["m"]), "seed": int(first["seed"]),
-            "steps": int(first["steps"])}
-
+def _finite(w, b) -> bool:
+    return bool(np.all(np.isfinite(w))) and math.isfinite(b)
 
-def _final_row(p, w, b, status, done):
-    ok = status == "ok"
-    return (p["start_id"], done, w.tolist() if ok else None, b if ok else None, None, True, status,
-            p["n"], done)
 
+def _descend(p: dict, lo: int, hi: int, w, b, gradient_of, out: list):
+    """Run steps [lo, hi) of start ``p``; returns (w, b, status, steps done) and logs to ``out``.
 
-def _fold_pool(pdf: pd.DataFrame) -> pd.DataFrame:
-    """All steps of one start with its whole (bounded) pool in this task."""
-    pdf = pdf.sort_values("idx")
-    first = pdf.iloc[0]
-    p = _params(first)
-    X = np.vstack(pdf["features"].to_numpy())
-    y = pdf["y"].to_numpy(dtype=np.float64)
-
-    draws = BatchDraws(p["seed"], p["n"], p["m"])
-
-    def positions(s):
-        pos = draws.positions(s)
-        return X[pos], y[pos]
-
-    out: list = []
-    w, b, status, done = _steps(X, y, p, int(first["first"]), p["steps"], np.array(first["w"], dtype=np.float64),
-                                float(first["b"]), positions, out)
-    out.append(_final_row(p, w, b, status, done))
-    return pd.DataFrame(out, columns=["start_id", "step", "w", "b", "loss", "is_final", "status",
-                                      "n_rows", "steps_done"])
+    ``gradient_of(step, w, b, want_loss)`` gives the batch's (gw, gb, loss) at w and b.
+    """
+    with np.errstate(all="ignore"):
+        for s in range(lo, hi):
+            want = bool(p["log_every"]) and s % p["log_every"] == 0
+            gw, gb, loss = gradient_of(s, w, b, want)
+            if want and _finite(w, b) and math.isfinite(loss):
+                out.append((p["start_id"], s, w.tolist(), b, loss, False, None, p["n"], None))
+            if not (_finite(w, b) and _finite(gw, gb)):
+                return w, b, "diverged", s
+            w, b = w - p["lr"] * gw, b - p["lr"] * gb
+    return w, b, "ok", hi
 
 
-def _draws(blocks):
-    """Batch positions of step blocks: rows (start_id, dataset_id, step, idx)."""
+def _drawn_positions(blocks):
+    """Distinct positions drawn by each block of steps: rows (start_id, dataset_id, idx)."""
     for pdf in blocks:
-        out = []
         for r in pdf.itertuples(index=False):
             draws = BatchDraws(r.seed, r.n, r.m)
-            for s in range(r.lo, r.hi):
-                pos = draws.positions(s)
-                out.append(pd.DataFrame({"start_id": r.start_id, "dataset_id": r.dataset_id,
-                                         "step": np.int32(s), "slot": np.arange(r.m, dtype=np.int32),
-                                         "idx": pos.astype(np.int64)}))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-
-def _fold_drawn(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Steps of one chunk from batches joined in by position."""
-    pdf = pdf.sort_values(["step", "slot"])
-    first = pdf.iloc[0]
-    p = _params(first)
-    lo, hi = int(first["lo"]), int(first["hi"])
-    X = np.vstack(pdf["features"].to_numpy())
-    y = pdf["y"].to_numpy(dtype=np.float64)
-    m = p["m"]
-
-    def positions(s):
-        i = (s - lo) * m
-        return X[i:i + m], y[i:i + m]
-
-    out: list = []
-    w, b, status, done = _steps(X, y, p, lo, hi, np.array(first["w"], dtype=np.float64),
-                                float(first["b"]), positions, out)
-    out.append((p["start_id"], done, w.tolist(), b, None, True, status, p["n"], done))
-    return pd.DataFrame(out, columns=["start_id", "step", "w", "b", "loss", "is_final", "status",
-                                      "n_rows", "steps_done"])
+            seen = np.unique(np.concatenate([draws.positions(s) for s in range(r.lo, r.hi)]))
+            yield pd.DataFrame({"start_id": r.start_id, "dataset_id": r.dataset_id, "idx": seen.astype(np.int64)})
+
+
+def _fold_steps(runs: dict[int, dict], logistic: bool):
+    """Folds a run of steps of one start over the rows those steps draw."""
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("idx")
+        p = runs[int(pdf["start_id"].iloc[0])]
+        idx = pdf["idx"].to_numpy()
+        X = np.vstack(pdf["features"].to_numpy())
+        y = pdf["y"].to_numpy(dtype=np.float64)
+        draws = BatchDraws(p["seed"], p["n"], p["m"])
+
+        def gradient_of(s, w, b, want):
+            at = np.searchsorted(idx, draws.positions(s))
+            return _batch_update(X[at], y[at], w, b, logistic, p["squared"], want)
+
+        out: list = []
+        w, b, status, done = _descend(p, p["lo"], p["hi"], np.array(p["w"]), p["b"], gradient_of, out)
+        out.append((p["start_id"], done, w.tolist(), b, None, True, status, p["n"], done))
+        return pd.DataFrame(out, columns=STEP_COLUMNS)
+    return fold
+
+
+def _summed_gradient(spark: SparkSession, pool: DataFrame, p: dict, logistic: bool):
+    """Gradients of batches too large for one task, as sums over every partition's share."""
+    own = pool.where(F.col("dataset_id") == p["dataset_id"])
+    width = len(p["w"])
+
+    def gradient_of(s, w, b, want):
+        rows = own
+        if p["m"] < p["n"]:
+            block = spark.createDataFrame([(p["start_id"], p["dataset_id"], p["seed"], p["n"], p["m"], s, s + 1)],
+                                          BLOCK_SCHEMA)
+            rows = own.join(block.mapInPandas(_drawn_positions, POSITION_SCHEMA), ["dataset_id", "idx"])
+
+        def share(batches):
+            for pdf in batches:
+                if len(pdf):
+                    gw, gb, loss = _batch_update(np.vstack(pdf["features"].to_numpy()), pdf["y"].to_numpy(np.float64),
+                                                 w, b, logistic, p["squared"], True)
+                    yield pd.DataFrame({"part": [np.append(gw, [gb, loss]) * len(pdf)]})
+
+        sums = rows.select("features", "y").mapInPandas(share, "part array<double>").agg(
+            *[F.sum(F.get("part", F.lit(j))) for j in range(width + 2)]).first()
+        means = np.array(sums, dtype=np.float64) / p["m"]
+        return means[:width], float(means[width]), float(means[width + 1])
+    return gradient_of
+
+
+def _run_length(p: dict, chunk_bytes: int) -> int:
+    """Steps whose drawn rows fit ``chunk_bytes``; 0 when a single batch does not."""
+    rows = chunk_bytes // (8 * (len(p["w"]) + 2))
+    return p["steps"] if p["n"] <= rows else rows // p["m"]
 
 
 def minibatch_fit(spark: SparkSession, rows: DataFrame, starts: DataFrame, logistic: bool,
-                  local_max_bytes: int = LOCAL_POOL_MAX_BYTES, first_step: int = 0) -> DataFrame:
+                  first_step: int = 0, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Mini-batch fits of ``starts`` on clean ``rows`` (row_id, dataset_id, features, y).
 
     Returns logged steps (is_final false) and one final row per start with
     status 'ok', 'diverged', 'empty' (no rows) or 'error' (batch larger than
     the dataset).  A null batch_size means the whole dataset every step.
-    A start whose pool takes at most ``local_max_bytes`` as doubles runs in
-    one task; larger pools are joined in batch by batch.  A resumed fit passes
-    the steps already done as ``first_step``, so it draws the batches that follow.
+    A resumed fit passes the steps already done as ``first_step``, so it draws
+    the batches that follow.  ``chunk_bytes`` bounds the rows a task holds; it
+    does not change which rows a step uses.
     """
-    # The rows are written once: counting, numbering and folding then read the
+    # The numbered rows are written once: every run of steps then reads the
     # table instead of recomputing how it was derived (a shuffle per use).
     store = TableStore(spark)
     rows = store.write(rows.select("row_id", "dataset_id", "features", "y"), "minibatch_rows")
     counts = {int(r["dataset_id"]): int(r["count"]) for r in rows.groupBy("dataset_id").count().collect()}
-    pool = pool_index(rows, total_rows=sum(counts.values()))
-    info = []
+    pool = store.write(pool_index(rows, total_rows=sum(counts.values())).drop("row_id"), "minibatch_pool")
+    fits, final = {}, []
     for s in starts.collect():
         n = counts.get(int(s["dataset_id"]), 0)
         m = n if s["batch_size"] is None else int(s["batch_size"])
-        info.append((s, n, m))
-    fixed = [(int(s["start_id"]), 0, None, None, None, True, "empty" if n == 0 else "error", n, 0)
-             for s, n, m in info if n == 0 or m > n]
-    runnable = [(s, n, m) for s, n, m in info if 0 < n and m <= n]
-    params_rows = [(int(s["start_id"]), int(s["dataset_id"]), [float(v) for v in s["w"]], float(s["b"]),
-                    float(s["lr"]), first_step + int(s["steps"]), s["log_every"], s["gradient"], int(s["seed"]), n, m,
-                    logistic, first_step) for s, n, m in runnable]
-    params_schema = ("start_id long, dataset_id long, w array<double>, b double, lr double, steps int, "
-                     "log_every int, gradient string, seed long, n long, m long, logistic boolean, first int")
-    def pool_bytes(r):
-        return 8 * r[9] * (len(r[2]) + 2)
-    small = [r for r in params_rows if pool_bytes(r) <= local_max_bytes]
-    large = [r for r in params_rows if pool_bytes(r) > local_max_bytes]
+        if n == 0 or m > n:
+            final.append((int(s["start_id"]), 0, None, None, None, True, "empty" if n == 0 else "error", n, 0))
+            continue
+        fits[int(s["start_id"])] = {
+            "start_id": int(s["start_id"]), "dataset_id": int(s["dataset_id"]), "w": [float(v) for v in s["w"]],
+            "b": float(s["b"]), "lr": float(s["lr"]), "steps": first_step + int(s["steps"]),
+            "log_every": int(s["log_every"] or 0), "squared": s["gradient"] != "log_loss",
+            "seed": int(s["seed"]), "n": n, "m": m, "done": first_step, "status": "ok"}
+    logged, gathered = [], []
+    for p in fits.values():
+        if _run_length(p, chunk_bytes) == 0:
+            out: list = []
+            w, p["b"], p["status"], p["done"] = _descend(
+                p, first_step, p["steps"], np.array(p["w"]), p["b"], _summed_gradient(spark, pool, p, logistic), out)
+            p["w"] = w.tolist()
+            logged += out
+        else:
+            gathered.append(p)
     parts = []
-    if small:
-        params = bounded_broadcast(spark.createDataFrame(small, params_schema))
-        parts.append(per_group_tasks(pool.join(params, "dataset_id"), "start_id", len(small))
-                     .groupBy("start_id").applyInPandas(_fold_pool, STEP_SCHEMA))
-    if large:
-        # Chunks of steps join batches to the pool again and again: number it once.
-        parts.append(_fit_large(spark, store.write(pool, "minibatch_pool"), large, params_schema))
-    if fixed or not parts:
-        parts.append(spark.createDataFrame(fixed, STEP_SCHEMA))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    while live := [p for p in gathered if p["status"] == "ok" and p["done"] < p["steps"]]:
+        steps = store.write(_next_steps(spark, pool, live, logistic, chunk_bytes), f"minibatch_steps_{len(parts)}")
+        parts.append(steps.where(~F.col("is_final")))
+        for r in steps.where("is_final").collect():
+            fits[r["start_id"]].update(w=list(r["w"]), b=r["b"], status=r["status"], done=r["steps_done"])
+    for p in fits.values():
+        ok = p["status"] == "ok"
+        final.append((p["start_id"], p["done"], p["w"] if ok else None, p["b"] if ok else None, None, True,
+                      p["status"], p["n"], p["done"]))
+    out = spark.createDataFrame(logged + final, STEP_SCHEMA)
+    for part in parts:
+        out = out.unionByName(part)
     return out
 
 
-def _fit_large(spark: SparkSession, pool: DataFrame, large: list, params_schema: str) -> DataFrame:
-    """Chunked fits for starts whose pools exceed the in-task bound."""
-    state = {r[0]: (r[2], r[3], r[12], "ok") for r in large}
-    logged = []
-    by_id = {r[0]: r for r in large}
-    while True:
-        live = [sid for sid, st in state.items() if st[3] == "ok" and st[2] < by_id[sid][5]]
-        if not live:
-            break
-        blocks, params = [], []
-        for sid in live:
-            r = by_id[sid]
-            w, b, done, _ = state[sid]
-            width = max(1, len(r[2]))
-            chunk = max(1, CHUNK_BYTES // (8 * int(r[10]) * (width + 1)))
-            hi = min(r[5], done + chunk)
-            blocks.append((sid, r[1], r[8], r[9], r[10], done, hi))
-            params.append((sid, r[1], w, b, r[4], r[5], r[6], r[7], r[8], r[9], r[10], r[11], r[12], done, hi))
-        block_df = spark.createDataFrame(blocks, "start_id long, dataset_id long, seed long, n long, m long, "
-                                                 "lo int, hi int")
-        drawn = block_df.mapInPandas(_draws, "start_id long, dataset_id long, step int, slot int, idx long")
-        pdf = spark.createDataFrame(params, params_schema + ", lo int, hi int")
-        batches = (drawn.join(pool.select("dataset_id", "idx", "features", "y"), ["dataset_id", "idx"])
-                   .join(bounded_broadcast(pdf.drop("dataset_id"), rows=len(params)), "start_id"))
-        res = (per_group_tasks(batches, "start_id", len(live))
-               .groupBy("start_id").applyInPandas(_fold_drawn, STEP_SCHEMA).collect())
-        for r in res:
-            if not r["is_final"]:
-                logged.append(tuple(r))
-                continue
-            state[int(r["start_id"])] = (r["w"], r["b"], int(r["steps_done"]), r["status"])
-    rows = logged + [(sid, st[2], st[0] if st[3] == "ok" else None, st[1] if st[3] == "ok" else None,
-                      None, True, st[3], by_id[sid][9], st[2]) for sid, st in state.items()]
-    return spark.createDataFrame(rows, STEP_SCHEMA)
+def _next_steps(spark: SparkSession, pool: DataFrame, live: list[dict], logistic: bool,
+                chunk_bytes: int) -> DataFrame:
+    """The next run of steps of every unfinished start: logged steps and one row with its state."""
+    runs, blocks = {}, []
+    for p in live:
+        lo, hi = p["done"], min(p["steps"], p["done"] + _run_length(p, chunk_bytes))
+        runs[p["start_id"]] = {**p, "lo": lo, "hi": hi}
+        cuts = [lo, *range((lo // STEPS_PER_BLOCK + 1) * STEPS_PER_BLOCK, hi, STEPS_PER_BLOCK), hi]
+        blocks += [(p["start_id"], p["dataset_id"], p["seed"], p["n"], p["m"], a, b) for a, b in zip(cuts, cuts[1:])]
+    drawn = (spark.createDataFrame(blocks, BLOCK_SCHEMA).mapInPandas(_drawn_positions, POSITION_SCHEMA).distinct())
+    return (per_group_tasks(drawn.join(pool, ["dataset_id", "idx"]), "start_id", len(live))
+            .groupBy("start_id").applyInPandas(_fold_steps(runs, logistic), STEP_SCHEMA))

@@ -69,7 +69,8 @@ def test_sample_batch_is_exact_and_distinct(spark, odd_dir):
 
 
 @pytest.mark.parametrize("logistic", [False, True])
-def test_in_task_and_joined_batches_agree(spark, small_dir, logistic):
+def test_memory_bound_does_not_change_a_fit(spark, small_dir, logistic):
+    """Steps run at once, in short runs, or as distributed sums use the same batches."""
     t = Tables(spark, small_dir)
     if logistic:
         rows = clean_labelled(t.labelled_points, t.datasets).select(
@@ -78,12 +79,18 @@ def test_in_task_and_joined_batches_agree(spark, small_dir, logistic):
     else:
         rows = clean_features(t.feature_rows, t.datasets).select("row_id", "dataset_id", "features", "y")
         starts = t.model_starts.where("model = 'linear'").withColumn("gradient", F.lit(None).cast("string"))
-    # A few steps keep the joined path quick; both paths draw the same batches.
-    starts = starts.withColumn("steps", F.least("steps", F.lit(7))).withColumn("log_every", F.lit(3))
-    a = {(r.start_id, r.step, r.is_final): r for r in minibatch_fit(spark, rows, starts, logistic).collect()}
-    b = {(r.start_id, r.step, r.is_final): r
-         for r in minibatch_fit(spark, rows, starts, logistic, local_max_bytes=0).collect()}
-    assert a.keys() == b.keys()
+    starts = (starts.withColumn("steps", F.least("steps", F.lit(5))).withColumn("log_every", F.lit(3))
+              .withColumn("batch_size", F.lit(5)).orderBy("start_id").limit(4))
+    width = max(len(r.w) for r in starts.collect())
+    a, b, c = ({(r.start_id, r.step, r.is_final): r
+                for r in minibatch_fit(spark, rows, starts, logistic, **bound).collect()}
+               for bound in ({}, {"chunk_bytes": 8 * (width + 2) * 12}, {"chunk_bytes": 0}))
+    assert a.keys() == b.keys() == c.keys()
+    _assert_close(a, b)
+    _assert_close(a, c)
+
+
+def _assert_close(a, b):
     for k, x in a.items():
         y = b[k]
         assert x.status == y.status
