@@ -2,10 +2,10 @@
 
 Loads every raw table with its declared schema, validates and quarantines
 rows, trains every stored start of every model, and writes parameters and
-clusterings.  Every stage writes its result as a table under the run's folder
-and is skipped when that table already exists, so rerunning with the same
-``run`` name resumes after a stop instead of starting over; a new run name
-replaces nothing and appends nothing to earlier runs.
+clusterings.  Every stage writes its result as a table under the run's folder.
+Calling an unfinished run again by its name resumes it: stages already written
+to their end are kept.  Calling a finished run again starts over from the raw
+tables and replaces its outputs, so they follow changed input.
 """
 
 from __future__ import annotations
@@ -28,12 +28,6 @@ from tablefit.sources.tables import Tables
 RESULT_SCHEMA = "start_id long, dataset_id long, model string, n_rows long, status string"
 
 
-def _stage(store: TableStore, name: str, build) -> DataFrame:
-    if store.exists(name):
-        return store.read(name)
-    return store.write(build(), name)
-
-
 def train_all_models(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
     """Train every start; one row per start with the rows used and the outcome.
 
@@ -42,16 +36,23 @@ def train_all_models(spark: SparkSession, base_dir: str, run: str | None = None)
     """
     t = Tables(spark, base_dir)
     store = TableStore(spark, run=run)
-    _stage(store, "quarantine", lambda: loading.quarantine_invalid_rows(spark, base_dir))
-    reg = _stage(store, "clean_regression", lambda: clean_regression(t.regression_rows, t.datasets)
-                 .select("row_id", "dataset_id", F.array("x").alias("features"), "y"))
-    vec = _stage(store, "clean_features", lambda: clean_features(t.feature_rows, t.datasets)
-                 .select("row_id", "dataset_id", "features", "y"))
-    lab = _stage(store, "clean_labelled", lambda: clean_labelled(t.labelled_points, t.datasets)
-                 .select("row_id", "dataset_id", F.array("x").alias("features"),
-                         F.col("label").cast("double").alias("y")))
-    pts = _stage(store, "clean_points", lambda: clean_points(t.cluster_points, t.datasets)
-                 .select("point_id", "dataset_id", "coords"))
+    finished = store.exists("training_summary")
+
+    def stage(name: str, build) -> DataFrame:
+        if store.exists(name) and not finished:
+            return store.read(name)
+        return store.write(build(), name)
+
+    stage("quarantine", lambda: loading.quarantine_invalid_rows(spark, base_dir))
+    reg = stage("clean_regression", lambda: clean_regression(t.regression_rows, t.datasets)
+                .select("row_id", "dataset_id", F.array("x").alias("features"), "y"))
+    vec = stage("clean_features", lambda: clean_features(t.feature_rows, t.datasets)
+                .select("row_id", "dataset_id", "features", "y"))
+    lab = stage("clean_labelled", lambda: clean_labelled(t.labelled_points, t.datasets)
+                .select("row_id", "dataset_id", F.array("x").alias("features"),
+                        F.col("label").cast("double").alias("y")))
+    pts = stage("clean_points", lambda: clean_points(t.cluster_points, t.datasets)
+                .select("point_id", "dataset_id", "coords"))
     starts = t.model_starts
 
     def simple_fits():
@@ -82,8 +83,8 @@ def train_all_models(spark: SparkSession, base_dir: str, run: str | None = None)
 
     fits = {}
     for model, build in (("simple", simple_fits), ("linear", linear_fits), ("logistic", logistic_fits)):
-        fits[model] = _stage(store, f"{model}_fits", build)
-        _stage(store, f"{model}_params", lambda f=fits[model], m=model: params_table(
+        fits[model] = stage(f"{model}_fits", build)
+        stage(f"{model}_params", lambda f=fits[model], m=model: params_table(
             f.where(F.col("status") == "ok").select("start_id", "dataset_id", F.lit(m).alias("model"),
                                                     "w", "b", "steps_done"), F.col("steps_done")))
 
@@ -97,7 +98,7 @@ def train_all_models(spark: SparkSession, base_dir: str, run: str | None = None)
                  "ok" if counts.get(r.dataset_id, 0) else "empty") for r in runs]
         return spark.createDataFrame(rows, RESULT_SCHEMA)
 
-    km = _stage(store, "kmeans_fits", kmeans_results)
+    km = stage("kmeans_fits", kmeans_results)
     regs = [fits[m].select("start_id", "dataset_id", F.lit(m).alias("model"), "n_rows", "status")
             for m in ("simple", "linear", "logistic")]
     return store.write(_union(regs + [km]), "training_summary")

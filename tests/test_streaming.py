@@ -15,6 +15,7 @@ import pytest
 from tablefit.plans import clustering
 from tablefit.sinks.store import TableStore
 from tablefit.streaming import jobs
+from tablefit.streaming.log import EpochLog
 from tests.compare import assert_same, duck_rows
 from tests.conftest import duck
 
@@ -127,6 +128,39 @@ def test_online_fit_takes_one_step_per_batch(spark, odd_dir):
     assert got and all(r.batches <= 1 for r in got)
 
 
+RESTARTED = [
+    (jobs.windowed_loss_monitor, "regression_rows", "window_results", ["start_id", "window_start"]),
+    (jobs.windowed_loss_monitor, "regression_rows", "window_arrivals", ["start_id", "window_start"]),
+    (jobs.stream_online_linear_fit, "regression_rows", "online_params", ["start_id"]),
+    (jobs.stream_cluster_assign, "cluster_points", "assignments_log", ["start_id", "point_id"]),
+]
+
+
+@pytest.mark.parametrize("job,table,log,key", RESTARTED, ids=[f"{c[0].__name__}-{c[2]}" for c in RESTARTED])
+def test_restarts_give_the_single_pass_result(spark, odd_dir, monkeypatch, job, table, log, key):
+    """Three arrivals over three runs, one of them stopped after its write and before its commit."""
+    folder, files = split_copy(odd_dir, table, 3)
+    store, write, stopped = TableStore(spark), EpochLog.write, []
+
+    def write_then_stop(self, df, epoch):
+        write(self, df, epoch)
+        if self.name == log and epoch == 1 and not stopped:
+            stopped.append(epoch)
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(EpochLog, "write", write_then_stop)
+    for i, (path, part) in enumerate(files):
+        pq.write_table(part, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+        if i == 1:
+            with pytest.raises(Exception, match="stopped for the test"):
+                job(spark, folder, store=store)
+        pieces = job(spark, folder, store=store)
+    assert stopped
+    once = job(spark, folder, store=TableStore(spark))
+    assert_same(pieces, (once.columns, [tuple(r) for r in once.collect()]), key=key)
+
+
 def test_stats_follow_retractions_and_recount_ranges(spark):
     """Arrivals made up for the test: the minimum's row is corrected upward, a row turns invalid,
     a row moves to another dataset, an older version arrives late and a copy is delivered again."""
