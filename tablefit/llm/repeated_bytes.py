@@ -24,7 +24,7 @@ from tablefit.llm.textblocks import RunHasher, covered, merge_runs, mix, sliding
 REMEMBERED = 100_000
 
 
-def _byte_segments(length: int, gram: int, buckets: int):
+def _byte_segments(length: int, gram: int):
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         hasher, seen = RunHasher(1), {}
         for block in text_blocks(batches, block_bytes=1 << 20):
@@ -66,8 +66,9 @@ def _byte_segments(length: int, gram: int, buckets: int):
                 back = np.array(earlier, np.int64).T
                 done = [np.concatenate(x) for x in zip(done, (back[0], back[1], seg.packed_runs(back[2], back[3])))]
             go = np.flatnonzero(~again)
-            yield ([*(x[go] for x in own), low[first[go]] >> np.uint64(32)], [pieces[i] for i in go.tolist()], done)
-    return lambda batches: seg.shipped(parts(batches), buckets)
+            yield ([*(x[go] for x in own), low[first[go]] >> np.uint64(32), (stop - first)[go] - length + 1],
+                   [pieces[i] for i in go.tolist()], done)
+    return parts
 
 
 def _buckets(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +109,31 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, length: int, gram: in
     return np.flatnonzero(open_)
 
 
-def _repeats(length: int):
-    def find(own: seg.Segments):
+def _windows(length: int):
+    hashers = RunHasher(2), RunHasher(3)
+
+    def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        places = np.flatnonzero(np.arange(len(data)) + length <= np.repeat(offsets[1:], np.diff(offsets)))
+        of = np.searchsorted(offsets, places, side="right") - 1
+        return of, places - offsets[of], *(h.all_runs(h.prefix(data), length)[places] for h in hashers)
+    return windows
+
+
+def _shared(one: np.ndarray, two: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Strings that occur more than once, and the first of each."""
+    order, new = seg.equal_windows(one, two)
+    repeated, first = np.empty(len(ids), bool), np.empty(len(ids), bool)
+    repeated[order] = ~(new & np.append(new[1:], True)[:len(new)])
+    first[order] = new
+    return repeated, first
+
+
+def byte_search(length: int, gram: int) -> seg.Search:
+    def find(own: seg.Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hits = repeated_starts(own.data, own.offsets, length, -(-length // 2))
-        return own.runs(hits, np.searchsorted(own.offsets, hits, side="right") - 1, own.offsets, length)
-    return find
+        of = np.searchsorted(own.offsets, hits, side="right") - 1
+        return seg.window_runs(own.ids[of], own.versions[of], own.starts[of] + hits - own.offsets[of], length)
+    return seg.Search(length, _byte_segments(length, gram), find, _windows(length), _shared)
 
 
 def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,12 +168,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text: str = "
     neither compared nor cut.
     """
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    buckets = seg.bucket_count(own, "text", 3.2)
-    packed = (own.select("id", seg.text_version(F.col("text")).alias("version"), "text")
-              .mapInArrow(_byte_segments(length, min(gram, length), buckets), seg.PACKED))
-    find = _repeats(length)
-    runs = (packed.repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(lambda batches: seg.bucket_runs(batches, find), seg.RUNS))
+    own = own.select("id", seg.text_version(F.col("text")).alias("version"), "text")
+    runs = seg.repeated_runs(own, byte_search(length, min(gram, length)), 3.2)
     out = seg.texts_with_runs(docs, runs, id_col, text)
     return (out.mapInArrow(_without_runs, "id long, text binary, n_bytes long, n_removed long, n_spans long")
             .withColumnRenamed("id", id_col))

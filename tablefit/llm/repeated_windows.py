@@ -27,7 +27,7 @@ def _word_hashes(hasher: RunHasher, data: np.ndarray, starts: np.ndarray, ends:
     return mix(hasher.runs(hasher.prefix(data), starts, ends) + (ends - starts).astype(np.uint64))
 
 
-def _super_kmers(window: int, buckets: int):
+def _super_kmers(window: int):
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         hasher, smallest = RunHasher(1), {}
         for block in text_blocks(batches):
@@ -63,34 +63,42 @@ def _super_kmers(window: int, buckets: int):
             base = np.searchsorted(doc, np.arange(len(ids)))  # first word of each text
             of, go = doc[first], np.flatnonzero(send)
             done = seg.joined_runs(first[~send], stop[~send], of[~send], base, ids, versions)
-            yield ([owner[go], versions[of[go]], (first - base[of])[go], mix(low[first[go]]) >> np.uint64(32)],
-                           [pieces[i] for i in go.tolist()], done)
-    return lambda batches: seg.shipped(parts(batches), buckets)
+            yield ([owner[go], versions[of[go]], (first - base[of])[go], mix(low[first[go]]) >> np.uint64(32),
+                    (stop - first)[go] - window + 1], [pieces[i] for i in go.tolist()], done)
+    return parts
 
 
-def _repeats(window: int):
+def _windows(window: int):
     hashers = RunHasher(1), RunHasher(2), RunHasher(3)
 
-    def find(own: seg.Segments):
-        starts, ends, at = word_spans(own.data, own.offsets)
-        if not len(starts):
-            return own.ids, own.versions, own.ids
-        words = _word_hashes(hashers[0], own.data, starts, ends)
-        n = len(words) - window + 1
+    def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        starts, ends, at = word_spans(data, offsets)
+        words = _word_hashes(hashers[0], data, starts, ends)
+        n = max(0, len(words) - window + 1)
         rows = np.flatnonzero(at[:n] == at[window - 1:])
         one, two = (h.all_runs(h.prefix(words), window)[rows] for h in hashers[1:])
-        ids = own.ids[at[rows]]
-        order = np.argsort(one)
-        if np.any((one[order][1:] == one[order][:-1]) & (two[order][1:] != two[order][:-1])):
-            order = np.lexsort((two, one))
-        group = np.ones(len(order), bool)
-        group[1:] = (one[order][1:] != one[order][:-1]) | (two[order][1:] != two[order][:-1])
-        least = np.minimum.reduceat(ids[order], np.flatnonzero(group))
-        repeated = np.empty(len(order), bool)
-        repeated[order] = ids[order] > least[np.cumsum(group) - 1]
-        hit = rows[repeated]
-        return own.runs(hit, at[hit], np.searchsorted(at, np.arange(len(own.ids))), window)
-    return find
+        return at[rows], rows - np.searchsorted(at, np.arange(len(offsets) - 1))[at[rows]], one, two
+    return windows
+
+
+def _later(one: np.ndarray, two: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that a smaller id also has, and the others."""
+    order, new = seg.equal_windows(one, two)
+    least = np.minimum.reduceat(ids[order], np.flatnonzero(new)) if len(ids) else ids
+    repeated = np.empty(len(order), bool)
+    repeated[order] = ids[order] > least[np.cumsum(new) - 1]
+    return repeated, ~repeated
+
+
+def window_search(window: int) -> seg.Search:
+    windows = _windows(window)
+
+    def find(own: seg.Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        of, first, one, two = windows(own.data, own.offsets)
+        repeated, _ = _later(one, two, own.ids[of])
+        of = of[repeated]
+        return seg.window_runs(own.ids[of], own.versions[of], own.starts[of] + first[repeated], window)
+    return seg.Search(window, _super_kmers(window), find, windows, _later)
 
 
 def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,12 +131,8 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str =
     input, not on what is left of it.
     """
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    buckets = seg.bucket_count(own, "text", 2.7)
-    packed = (own.select("id", seg.text_version(F.col("text")).alias("version"), "text")
-              .mapInArrow(_super_kmers(window, buckets), seg.PACKED))
-    find = _repeats(window)
-    runs = (packed.repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(lambda batches: seg.bucket_runs(batches, find), seg.RUNS))
+    own = own.select("id", seg.text_version(F.col("text")).alias("version"), "text")
+    runs = seg.repeated_runs(own, window_search(window), 2.7)
     out = seg.texts_with_runs(docs, runs, id_col, text)
     return (out.mapInArrow(_without_runs, "id long, text string, n_words long, n_removed long")
             .withColumnRenamed("id", id_col))

@@ -8,7 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tablefit.llm.repeated_bytes import remove_repeated_bytes, repeated_starts
+from tablefit.llm import segments
+from tablefit.llm.repeated_bytes import byte_search, remove_repeated_bytes, repeated_starts
+from tests.llm.buckets import largest_bucket
 
 
 def expected(rows, length):
@@ -62,3 +64,17 @@ def test_rows_without_id_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "y" * 300), (1, "z" * 199), (2, "z" * 199)], "doc_id long, text string")
     assert {r.n_removed for r in remove_repeated_bytes(docs).collect()} == {0}
     assert remove_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_a_shared_passage_does_not_fill_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(segments, "BUCKET_BYTES", 50_000)
+    rng = random.Random(4)
+    own = lambda: "".join(rng.choice("abcdefgh é") for _ in range(60))
+    footer = own()
+    rows = [(i, own() + footer + own()) for i in range(1500)]
+    rows += [(5000 + i, rows[i][1]) for i in range(0, 1500, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert largest_bucket(docs, byte_search(100, 16), 3.2) < 150_000
+    got = sorted((r.doc_id, bytes(r.text), r.n_bytes, r.n_removed, r.n_spans)
+                 for r in remove_repeated_bytes(docs, length=100).collect())
+    assert got == expected(rows, 100)

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
-from tablefit.llm.repeated_windows import remove_repeated_windows
+from tablefit.llm import segments
+from tablefit.llm.repeated_windows import remove_repeated_windows, window_search
+from tests.llm.buckets import largest_bucket
 
 SCHEMA = "doc_id long, text string, version string, bucket int"
 
@@ -63,3 +65,16 @@ def test_rows_without_id_and_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_windows(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_shared_passage_does_not_fill_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(segments, "BUCKET_BYTES", 20_000)
+    rng = random.Random(3)
+    own = lambda: [f"w{rng.randrange(10 ** 6)}" for _ in range(14)]
+    footer = "all rights reserved under the internationalisation licence".split()
+    rows = [(i, " ".join(own() + footer + own())) for i in range(2000)]
+    rows += [(5000 + i, rows[i][1]) for i in range(0, 2000, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert largest_bucket(docs, window_search(13), 2.7) < 60_000
+    got = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in remove_repeated_windows(docs).collect()}
+    assert got == expected(rows, 13)
