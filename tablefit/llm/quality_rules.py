@@ -15,8 +15,11 @@ from tablefit.llm.expressions import let, words
 from tablefit.sinks.store import TableStore
 
 SYMBOLS = r"[#*$%&|<>]"
-#: Statistics of a text's vector, with the least spread that a group is credited with.
-SPREADS = {"word_size": 0.15, "symbols": 0.3, "repeats": 0.5}
+#: Statistics of a text's vector, with the least spread that a group is credited with.  Where no text
+#: repeats itself, that of repeats lets a short one have a single phrase twice.
+SPREADS = {"word_size": 0.15, "symbols": 0.3, "repeats": 0.75}
+#: Squared distance that one in a thousand normal vectors exceeds (chi-square, 3 degrees of freedom).
+CUTOFF = 16.27
 NEAR_SHARE = 0.75
 STEPS = 3
 
@@ -88,7 +91,7 @@ def robust_distances(stats: DataFrame, groups: list[str], spreads: list[float],
 
 
 def judge_quality(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str = "lang",
-                  source: str = "source", cutoff: float = 60.0) -> DataFrame:
+                  source: str = "source", cutoff: float = CUTOFF) -> DataFrame:
     """``id_col``, the counts of ``text_counts``, ``base_failed``, ``distance`` and ``kept`` of every row.
 
     A text fails the base rules with fewer than 20 words or with over 30 % of them in repeated

@@ -45,3 +45,18 @@ def test_outliers_and_odd_rows(spark):
     assert not any(got[i].kept for i in range(1000, 1030)) and not any(got[1000 + i].base_failed for i in range(30))
     assert all(got[i].base_failed and not got[i].kept for i in (2000, 2001, 2002, None))
     assert judge_quality(spark, docs.limit(0)).count() == 0
+
+
+def test_each_statistic_alone_makes_an_outlier(spark):
+    rng = random.Random(5)
+    word = lambda low=2, high=9: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(low, high)))
+    own = lambda n, *size: [word(*size) for _ in range(n)]
+    phrase = own(10)
+    odd = {"short words": own(80, 1, 2), "long words": own(80, 10, 16), "symbols": [*own(80), *["*#"] * 10],
+           "repeats": own(30) + phrase + own(30) + phrase}
+    rows = [(f"plain {i}", own(rng.randrange(60, 200))) for i in range(300)]
+    rows += [*odd.items(), ("one phrase twice", own(50) + phrase[:8] + own(34) + phrase[:8])]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s") for i, t in rows], "doc_id string, text string, lang string, source string")
+    got = {r.doc_id: r for r in judge_quality(spark, docs).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i for i, r in got.items() if not r.kept} == set(odd)
