@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from math import exp, log
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,40 +81,48 @@ def candidate_spans(text: Column) -> Column:
 def label_probabilities(counts: dict[int, int], steps: int = 100) -> dict[int, float]:
     """Probability of a secret for each pattern, by expectation-maximisation over the labelers' votes.
 
-    Each labeler has a chance to vote for a secret and one to vote for anything else.  They start
-    from a belief that labelers are mostly right and are estimated with one imagined vote of each
-    kind, so a labeler that always votes alike keeps a chance to err.
+    Each labeler has a chance to vote for a secret and one to vote for anything else.  The first
+    belief is the majority's, whatever share that makes secrets, and chances are estimated with a few
+    imagined votes, so a labeler that always votes alike keeps a chance to err.
     """
     n = len(LABELERS)
-    share, hit, miss = 0.2, [0.8] * n, [0.1] * n
-    belief: dict[int, float] = {}
+    belief = {p: float(2 * (p & (1 << n) - 1).bit_count() > n) for p in counts}
     for _ in range(steps):
+        yes = sum(counts[p] * belief[p] for p in counts)
+        no = sum(counts.values()) - yes
+        share = (yes + 1) / (yes + no + 2)
+        hit = [(sum(counts[p] * belief[p] for p in counts if p >> i & 1) + 8) / (yes + 10) for i in range(n)]
+        miss = [(sum(counts[p] * (1 - belief[p]) for p in counts if p >> i & 1) + 1) / (no + 10) for i in range(n)]
         for p in counts:
             odds = log(share / (1 - share)) + sum(log(hit[i] / miss[i]) if p >> i & 1 else log((1 - hit[i]) / (1 - miss[i]))
                                                   for i in range(n))
             belief[p] = 1 / (1 + exp(-max(-30.0, min(30.0, odds))))
-        yes = sum(counts[p] * belief[p] for p in counts)
-        no = sum(counts.values()) - yes
-        share = (yes + 1) / (yes + no + 2)
-        for i in range(n):
-            hit[i] = (sum(counts[p] * belief[p] for p in counts if p >> i & 1) + 8) / (yes + 10)
-            miss[i] = (sum(counts[p] * (1 - belief[p]) for p in counts if p >> i & 1) + 1) / (no + 10)
     return belief
 
 
-def train_classifier(counts: dict[int, int], belief: dict[int, float], steps: int = 500) -> list[float]:
-    """Weights and offset of a logistic classifier of patterns, fitted to the estimated probabilities."""
-    total, n = max(1, sum(counts.values())), len(FEATURES)
-    weights = [0.0] * n + [-1.0]
+def train_classifier(counts: dict[int, int], belief: dict[int, float], steps: int = 200) -> list[float]:
+    """Weights and offset of a logistic classifier of patterns, fitted to the estimated probabilities.
+
+    The penalty on weights is that of a hundredth of a candidate, however many there are, and
+    Newton's method runs until it settles, so a few secrets among millions of others still count.
+    """
+    n, penalty = len(FEATURES), 0.01
+    x = np.array([[p >> i & 1 for i in range(n)] + [1] for p in counts], float).reshape(-1, n + 1)
+    count, target = np.array(list(counts.values()), float), np.array([belief[p] for p in counts])
+
+    def loss(w: np.ndarray) -> float:
+        return count @ (np.logaddexp(0, x @ w) - target * (x @ w)) + penalty / 2 * w @ w
+    weights = np.zeros(n + 1)
     for _ in range(steps):
-        slope = [0.001 * w for w in weights]
-        for p, count in counts.items():
-            score = sum(w for i, w in enumerate(weights[:n]) if p >> i & 1) + weights[n]
-            gap = count / total * (1 / (1 + exp(-score)) - belief[p])
-            for i in range(n + 1):
-                slope[i] += gap if i == n or p >> i & 1 else 0.0
-        weights = [w - 2.0 * s for w, s in zip(weights, slope)]
-    return weights
+        chance = np.exp(-np.logaddexp(0, -x @ weights))
+        slope = x.T @ (count * (chance - target)) + penalty * weights
+        move = np.linalg.solve((x.T * (count * chance * (1 - chance))) @ x + penalty * np.eye(n + 1), slope)
+        while np.abs(move).max() > 1e-6 and loss(weights - move) > loss(weights):
+            move /= 2
+        weights = weights - move
+        if np.abs(move).max() <= 1e-6:
+            break
+    return weights.tolist()
 
 
 def secret_patterns(docs: DataFrame, text: str = "text") -> list[int]:

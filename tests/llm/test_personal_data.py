@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tablefit.llm.personal_data import KINDS, find_personal_data, label_probabilities, redact
+from tablefit.llm.personal_data import KINDS, find_personal_data, label_probabilities, redact, train_classifier
 
 
 def luhn(digits):
@@ -55,3 +55,22 @@ def test_secrets_are_found_and_redacted(spark):
 def test_agreement_separates_labels():
     belief = label_probabilities({0b111: 50, 0b110: 10, 0b000: 500, 0b001: 30})
     assert belief[0b111] > 0.9 and belief[0b110] > 0.5 and belief[0b001] < 0.3 and belief[0] < 0.05
+
+
+def test_rare_secrets_are_found(spark):
+    # The secrets are made up: 4 among 40,000 long ids and dated URL parts.
+    docs = spark.range(20_000).selectExpr(
+        "id as doc_id", "concat('see item-', 100000000 + id, ' or /archive/2020/05/', id, if(id % 5000 = 7, "
+        "concat(' with password=', substring(md5(string(id)), 1, 18), 'a1b2'), ''), ' there') as text")
+    changed = {r.doc_id for r in redact(docs).where("text like '%<secret>%'").collect()}
+    assert changed == {7, 5007, 10007, 15007}
+
+
+def test_classifier_follows_labels_at_any_share():
+    for common in (10 ** 3, 10 ** 5, 10 ** 7, 10 ** 9):
+        counts = {0b000111: 10, 0b001111: 5, 0b000000: common, 0b000001: common // 3, 0b000100: common // 9}
+        belief = label_probabilities(counts)
+        weights = train_classifier(counts, belief)
+        for p in counts:
+            score = sum(w for i, w in enumerate(weights[:-1]) if p >> i & 1) + weights[-1]
+            assert (score > 0) == (p & 0b111 == 0b111), (common, p)
