@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablefit.operators.blocks import packed_rows
 from tablefit.operators.cleaning import clean_features, clean_labelled, clean_regression
 from tablefit.operators.moments import dataset_moments
 from tablefit.plans import regression
 from tablefit.plans.descent import fit_linear_starts, logistic_full_batch
+from tablefit.plans.trajectory import Run, descend_together
 from tablefit.sources.tables import Tables
 
 
@@ -94,31 +96,110 @@ def brute_logistic(x, y, w, b, lr, steps, squared):
     return w, b
 
 
-def test_logistic_in_task_and_per_step_paths_agree(spark, small_dir):
-    t = Tables(spark, small_dir)
+def logistic_case(x, y, w, b, lr, steps, log_every, gradient):
+    """History and end of a row-by-row descent: {step: (w, b, loss)}."""
+    out = {}
+    with np.errstate(all="ignore"):
+        for step in range(steps + 1):
+            z = w * x + b
+            if step == steps or step % log_every == 0:
+                out[step] = w, b, np.mean(np.maximum(z, 0) - y * z + np.log1p(np.exp(-np.abs(z))))
+            if step < steps:
+                w, b = brute_logistic(x, y, w, b, lr, 1, gradient != "log_loss")
+    return out
+
+
+START_SCHEMA = ("start_id long, dataset_id long, w array<double>, b double, lr double, steps int, log_every int, "
+                "gradient string")
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_logistic_fits_match_row_by_row(spark, request, folder):
+    t = Tables(spark, request.getfixturevalue(folder))
     rows = clean_labelled(t.labelled_points, t.datasets).select(
         "row_id", "dataset_id", "x", F.col("label").cast("double").alias("y"))
-    # Few steps keep the per-step path quick; both paths must give the same trajectory.
-    starts = (t.model_starts.where(F.col("model") == "logistic")
-              .withColumn("steps", F.least(F.col("steps"), F.lit(12)))
-              .withColumn("log_every", F.lit(5)))
-    local = {(r.start_id, r.step, r.is_final): r for r in logistic_full_batch(spark, rows, starts).collect()}
-    dist = {(r.start_id, r.step, r.is_final): r
-            for r in logistic_full_batch(spark, rows, starts, local_max_rows=0).collect()}
-    assert local.keys() == dist.keys()
-    for k, a in local.items():
-        b = dist[k]
-        assert a.status == b.status
-        for f in ("w", "b", "loss"):
-            if getattr(a, f) is not None:
-                assert _close(getattr(a, f), getattr(b, f), 1e-9)
-    pdf = rows.toPandas()
+    starts = t.model_starts.where(F.col("model") == "logistic")
+    got = {(r.start_id, r.step, r.is_final): r for r in logistic_full_batch(spark, rows, starts).collect()}
+    pdf, expected = rows.toPandas(), 0
     for s in starts.collect():
         g = pdf[pdf.dataset_id == s["dataset_id"]]
-        w, b = brute_logistic(g.x.to_numpy(), g.y.to_numpy(), s["w"][0], s["b"], s["lr"], s["steps"],
-                              s["gradient"] != "log_loss")
-        fin = local[(s["start_id"], s["steps"], True)]
-        assert _close(fin.w, w, 1e-9) and _close(fin.b, b, 1e-9)
+        want = logistic_case(g.x.to_numpy(), g.y.to_numpy(), s["w"][0], s["b"], s["lr"], s["steps"], s["log_every"],
+                             s["gradient"])
+        for step, values in want.items():
+            r = got[(s["start_id"], step, step == s["steps"])]
+            assert r.n_rows == len(g) and all(_close(a, b, 1e-9) for a, b in zip((r.w, r.b, r.loss), values))
+        expected += len(want)
+    assert len(got) == expected
+
+
+def test_condensed_descent_holds_for_growing_weights_and_far_values(spark):
+    """Made-up datasets: separable classes whose weight grows, steep starts, outliers, single rows and no rows."""
+    rng = np.random.default_rng(1)
+    data = {1: (np.append(rng.normal(-0.02, 0.005, 300), rng.normal(0.02, 0.005, 300)), np.repeat([0.0, 1.0], 300)),
+            2: (np.append(rng.normal(0, 3, 500), [1e6, -1e6, 1e-9]), rng.integers(0, 2, 503).astype(float)),
+            3: (np.array([2.5]), np.array([1.0]))}
+    rows = spark.createDataFrame([(i, ds, float(a), float(c)) for ds, (x, y) in data.items() for i, (a, c) in
+                                  enumerate(zip(x, y))], "row_id long, dataset_id long, x double, y double")
+    starts = [(1, 1, [0.0], 0.0, 900.0, 60, 7, "log_loss"), (2, 1, [-40.0], 1.0, 50.0, 200, 50, "squared_error"),
+              (3, 2, [0.3], 0.0, 1e-9, 40, 10, "log_loss"), (4, 3, [0.1], 0.1, 0.5, 100, 20, None),
+              (5, 9, [0.1], 0.1, 0.5, 100, 20, None), (6, 3, [1.0], 0.0, float("inf"), 5, 1, "log_loss")]
+    out = logistic_full_batch(spark, rows, spark.createDataFrame(starts, START_SCHEMA)).collect()
+    got = {(r.start_id, r.step): r for r in out if r.start_id < 5}
+    for sid, ds, w, b, lr, steps, every, gradient in starts[:4]:
+        want = logistic_case(*data[ds], w[0], b, lr, steps, every, gradient)
+        assert {step for s, step in got if s == sid} == set(want)
+        for step, values in want.items():
+            r = got[(sid, step)]
+            assert all(_close(a, b, 1e-8) for a, b in zip((r.w, r.b, r.loss), values)), (sid, step, r, values)
+    assert {r.start_id: r.status for r in out if r.is_final and r.start_id > 4} == {5: "empty", 6: "diverged"}
+
+
+def brute_features(X, y, w, b, lr, steps, squared):
+    w = np.array(w, dtype=float)
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-(X @ w + b)))
+        g = (p - y) * p * (1 - p) if squared else p - y
+        w, b = w - lr * (g @ X) / len(y), b - lr * g.mean()
+    z = X @ w + b
+    return w, b, np.mean(np.maximum(z, 0) - y * z + np.log1p(np.exp(-np.abs(z))))
+
+
+def test_logistic_fits_on_features_match_row_by_row(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    pdf = clean_features(t.feature_rows, t.datasets).select("dataset_id", "features", "y").toPandas()
+    got = {r.start_id: r for r in regression.logistic_fit_features(spark, odd_dir).collect()}
+    starts = t.model_starts.where(F.col("model") == "linear").collect()
+    assert got.keys() == {s["start_id"] for s in starts}
+    for s in starts:
+        g, r = pdf[pdf.dataset_id == s["dataset_id"]], got[s["start_id"]]
+        y = (g.y > (g.y.min() + g.y.max()) / 2).to_numpy(float)
+        w, b, loss = brute_features(np.vstack(g.features), y, s["w"], s["b"], s["lr"], s["steps"], True)
+        assert (r.status, r.n_rows, r.positives) == ("ok", len(y), y.sum())
+        assert all(_close(a, b, 1e-8) for a, b in zip([*r.w, r.b, r.loss], [*w, b, loss]))
+
+
+@pytest.mark.parametrize("points_at_once", [1, 7, 300])
+def test_guessed_points_end_where_single_steps_end(spark, points_at_once):
+    """Gentle, oscillating and diverging made-up fits, logged at the same steps for any number of guesses."""
+    rng = np.random.default_rng(2)
+    X = rng.normal(1, 2, (90, 3))
+    y = (X @ [1, -2, 0.5] + rng.normal(0, 1, 90) > 0).astype(float)
+    rows = spark.createDataFrame([(i, 1, v.tolist(), float(c)) for i, (v, c) in enumerate(zip(X, y))],
+                                 "row_id long, dataset_id long, features array<double>, y double")
+    cases = [(0.05, 40, True), (3.0, 25, False), (0.0, 10, False), (math.inf, 5, True)]
+    blocks = packed_rows(rows, block_bytes=800).persist()
+    assert blocks.count() > 2
+    runs = [Run(i, 1, 90, lr, steps, 5, squared, np.array([[0.1, 0.0, -0.1, 0.2]])) for i, (lr, steps, squared) in enumerate(cases)]
+    results = descend_together(blocks, runs, points_at_once)
+    for r, (lr, steps, squared) in zip(results[:3], cases):
+        w, b, loss = brute_features(X, y, [0.1, 0.0, -0.1], 0.2, lr, steps, squared)
+        assert r.status == "ok" and r.steps_done == steps
+        assert all(_close(a, b, 1e-9) for a, b in zip([*r.w, r.b, r.loss], [*w, b, loss]))
+        assert [h[0] for h in r.history] == list(range(0, steps, 5))
+        for step, w, b, loss in r.history:
+            assert all(_close(p, q, 1e-9) for p, q in zip([*w, b, loss], np.hstack(
+                brute_features(X, y, [0.1, 0.0, -0.1], 0.2, lr, step, squared))))
+    assert results[3].status == "diverged" and results[3].w is None
 
 
 def test_hand_worked_logistic_step(spark):
