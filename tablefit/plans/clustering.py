@@ -3,8 +3,9 @@
 Every iteration is one distributed job for all unfinished starts: each task
 labels its own points and folds them into member counts and coordinate sums,
 and a grouped aggregate merges those.  The driver only receives at most k rows
-per start and renumbers them.  The next iteration is planned from the same
-persisted points with new centroids, so lineage stays one iteration deep.
+per start and renumbers them.  Bounds kept with the points spare most of them
+their distances; they follow from the points and one iteration's centroids, so
+lineage stays that deep.
 
 Numbering rule: after an update, occupied clusters are
 renumbered by their smallest member point_id, and unoccupied centroids are
@@ -18,12 +19,14 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import argmin_first, hash_uniform
 from tablefit.operators.cleaning import bounded_broadcast, clean_points
-from tablefit.operators.kmeans import assign, cache_spread, cluster_sums, distances
+from tablefit.operators.kmeans import (STALE, Fit, assign, bounded_points, cache_spread, cluster_sums, distances,
+                                       label_runs, packed_points)
 from tablefit.sinks.store import TableStore
 from tablefit.sources.tables import Tables
 
@@ -39,6 +42,7 @@ class Iteration:
     new: np.ndarray           # centroids computed by this iteration (k, d)
     new_sizes: list[int]      # members behind each new centroid (0 for kept ones)
     old_index: list[int]      # used-centroid index each new centroid came from
+    measured: int = 0         # points whose distances were measured
 
 
 @dataclass
@@ -49,6 +53,7 @@ class KMeansRun:
     start: np.ndarray
     iterations: list[Iteration] = field(default_factory=list)
     converged: bool = False
+    first: int = 1            # number of the first iteration
 
 
 def _moved(new: np.ndarray, old: np.ndarray) -> bool:
@@ -73,7 +78,8 @@ def run_kmeans(spark: SparkSession, points: DataFrame, starts: DataFrame, renumb
     """Run every start in ``starts`` (centroid_starts rows) on its dataset's clean ``points``.
 
     All unfinished starts share one job per iteration.  A start whose dataset
-    has no points gets no iterations.
+    has no points gets no iterations.  An optional column ``iteration`` numbers
+    a start's first iteration; ``max_iter`` counts from iteration 1 all the same.
     """
     runs: dict[int, KMeansRun] = {}
     cents: dict[int, dict[int, list]] = {}
@@ -82,41 +88,64 @@ def run_kmeans(spark: SparkSession, points: DataFrame, starts: DataFrame, renumb
         cents.setdefault(sid, {})[int(r["cluster"])] = r["centroid"]
         if sid not in runs:
             cap = int(r["max_iter"]) if max_iter_cap is None else min(int(r["max_iter"]), max_iter_cap)
-            runs[sid] = KMeansRun(sid, int(r["dataset_id"]), cap, None)
+            runs[sid] = KMeansRun(sid, int(r["dataset_id"]), cap, None,
+                                  first=int(r["iteration"]) if "iteration" in starts.columns else 1)
     for sid, run in runs.items():
         run.start = np.array([cents[sid][c] for c in sorted(cents[sid])], dtype=np.float64)
-    current = {sid: run.start for sid, run in runs.items()}
-    active = [sid for sid, run in runs.items() if run.max_iter > 0]
-    points = points.select("point_id", "dataset_id", "coords")
-    repeated = any(runs[s].max_iter > 1 for s in active)
-    pts = cache_spread(points, "point_id") if repeated else points
+    live = {sid: Fit(sid, run.dataset_id, run.start) for sid, run in runs.items() if run.first <= run.max_iter}
+    repeated = any(runs[s].max_iter > runs[s].first for s in live)
+    blocks = packed_points(points)
+    plain = cache_spread(blocks, "ids") if repeated else blocks
+    bounded, stale = None, False
     try:
-        while active:
-            found = cluster_sums(pts, [(s, runs[s].dataset_id, current[s]) for s in active])
-            still = []
-            for s in active:
+        while live:
+            if stale:
+                for f in live.values():
+                    f.snapshot, f.origin = f.cents, np.arange(len(f.cents))
+                fresh = bounded_points(plain, live.values()).persist(StorageLevel.MEMORY_AND_DISK)
+                if bounded is not None:
+                    bounded.unpersist()
+                bounded = fresh
+            found, measured = cluster_sums(plain if bounded is None else bounded, list(live.values()))
+            for s in list(live):
                 if s not in found:            # no points for this dataset: nothing to iterate
+                    del live[s]
                     continue
-                run, used = runs[s], current[s]
-                k, d = used.shape
+                run, fit = runs[s], live[s]
+                k, d = fit.cents.shape
                 sizes, first_ids, sums = [0] * k, [None] * k, np.zeros((k, d))
                 for c, (size, first_id, total) in found[s].items():
                     sizes[c], first_ids[c], sums[c] = size, first_id, total
-                new, new_sizes, order = _update(used, sizes, sums, first_ids, renumber)
-                run.iterations.append(Iteration(len(run.iterations) + 1, used, sizes, first_ids, new,
-                                                new_sizes, order))
-                if not _moved(new, used):
-                    run.converged = True
-                elif len(run.iterations) < run.max_iter:
-                    still.append(s)
-                current[s] = new
-            active = still
+                new, new_sizes, order = _update(fit.cents, sizes, sums, first_ids, renumber)
+                number = run.first + len(run.iterations)
+                run.iterations.append(Iteration(number, fit.cents, sizes, first_ids, new, new_sizes, order, measured[s]))
+                run.converged = not _moved(new, fit.cents)
+                if run.converged or number >= run.max_iter:
+                    del live[s]
+                elif fit.origin is not None:
+                    fit.origin = fit.origin[order]
+                fit.cents = new
+            stale = any(measured[s] > STALE * sum(runs[s].iterations[-1].sizes) for s in live)
     finally:
-        if repeated:
-            pts.unpersist()
+        for cached in (plain, bounded):
+            if repeated and cached is not None:
+                cached.unpersist()
     return list(runs.values())
 
 
+def resumed_starts(starts: DataFrame, history: DataFrame, iteration: int) -> DataFrame:
+    """Starts that go on from ``iteration`` of a recorded centroid history, or from their last one before it.
+
+    The centroids used in an iteration are all that the rest of a run depends on, so
+    :func:`run_kmeans` continues each run exactly as it went.
+    """
+    last = (history.where(F.col("iteration") <= iteration).groupBy("start_id")
+            .agg(F.max("iteration").alias("iteration")))
+    caps = starts.groupBy("start_id", "dataset_id").agg(F.max("max_iter").alias("max_iter"))
+    return (history.join(bounded_broadcast(last), ["start_id", "iteration"]).join(bounded_broadcast(caps), "start_id")
+            .select("start_id", "dataset_id", "cluster", "centroid", "max_iter", "iteration"))
+
+
 def _blob_inputs(spark: SparkSession, base_dir: str):
     t = Tables(spark, base_dir)
     return t, clean_points(t.cluster_points, t.datasets).select("point_id", "dataset_id", "coords")
@@ -316,32 +345,46 @@ def kmeans_final_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     return _final_centroid_rows(spark, runs)
 
 
+_HISTORY = "start_id long, iteration int, cluster int, centroid array<double>, size long"
+
+
 def _history_rows(runs: list[KMeansRun]):
     return [(r.start_id, it.number, c, it.used[c].tolist(), it.sizes[c])
             for r in runs for it in r.iterations for c in range(it.used.shape[0])]
 
 
 def kmeans_centroid_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Centroids used in every iteration of every start, with their member counts (written as a table)."""
+    """Centroids used in every iteration of every start, with their member counts (written as a table).
+
+    :func:`continue_kmeans` takes a run up again from any iteration of that table.
+    """
     _, _, runs = _full_runs(spark, base_dir)
-    df = spark.createDataFrame(_history_rows(runs), "start_id long, iteration int, cluster int, "
-                                                    "centroid array<double>, size long")
-    return TableStore(spark).write(df, "kmeans_centroid_history")
+    return TableStore(spark).write(spark.createDataFrame(_history_rows(runs), _HISTORY), "kmeans_centroid_history")
+
+
+def continue_kmeans(spark: SparkSession, base_dir: str, history: DataFrame, iteration: int) -> DataFrame:
+    """Centroid history from ``iteration`` on, run anew from a recorded ``history`` and the points alone."""
+    t, pts = _fit_inputs(spark, base_dir)
+    runs = run_kmeans(spark, pts, resumed_starts(t.centroid_starts, history, iteration))
+    return spark.createDataFrame(_history_rows(runs), _HISTORY)
 
 
 def kmeans_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every point's cluster at every iteration of every start, under that iteration's numbering.
 
-    The centroid history (iterations x k rows per start) is broadcast after a
-    size check and joined to the points, so the trace is one projection.
+    One pass over the points finds the runs of iterations in which a point keeps its label, measuring
+    only points that may have changed; the runs are then expanded.
     """
     _, pts, runs = _full_runs(spark, base_dir)
-    hist = spark.createDataFrame(
-        [(r.start_id, r.dataset_id, it.number, it.used.tolist()) for r in runs for it in r.iterations],
-        "start_id long, dataset_id long, iteration int, cents array<array<double>>")
-    joined = pts.join(bounded_broadcast(hist), "dataset_id")
-    return joined.select("start_id", "iteration", "point_id",
-                         argmin_first(distances(F.col("coords"), F.col("cents"))).alias("cluster"))
+    paths = []
+    for r in runs:
+        origin, path = np.arange(len(r.start)), []
+        for it in r.iterations:
+            path.append(Fit(r.start_id, r.dataset_id, it.used, origin=origin))
+            origin = origin[it.old_index]
+        paths.append((r.start_id, r.dataset_id, r.first, path))
+    return label_runs(packed_points(pts), paths).select(
+        "start_id", F.explode(F.sequence("first", "last")).alias("iteration"), "point_id", "cluster")
 
 
 def kmeans_transform(spark: SparkSession, base_dir: str) -> DataFrame:
