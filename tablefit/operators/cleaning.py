@@ -37,8 +37,10 @@ def bounded_broadcast(df: DataFrame, limit: int = CATALOGUE_BROADCAST_LIMIT,
 def current_rows(df: DataFrame, id_col: str) -> DataFrame:
     """Keep the current version of every id: its row with the greatest loaded_at."""
     others = [c for c in df.columns if c != id_col]
-    latest = df.groupBy(id_col).agg(F.max_by(F.struct(*others), F.col("loaded_at")).alias("_cur"))
-    return latest.select(id_col, *[F.col("_cur." + c).alias(c) for c in others])
+    # Rows equal in id and loaded_at are copies, so each column can be taken by itself.  Columns of
+    # fixed size then fit a hash aggregate, which needs no sort on either side of the shuffle.
+    latest = df.groupBy(id_col).agg(*[F.max_by(c, "loaded_at").alias(c) for c in others])
+    return latest.select(id_col, *others)
 
 
 def _catalogue(datasets: DataFrame) -> DataFrame:
@@ -76,14 +78,15 @@ def valid_expr(table: str) -> Column:
     return c["kind"] & c["width"] & c["feature"] & c["target"] & c["label"]
 
 
+#: Why a row may not be used, in the order in which the checks are made.
+REASONS = ("unknown_dataset", "bad_width", "bad_feature", "bad_target", "bad_label")
+
+
 def reason_expr(table: str) -> Column:
     """The first reason a row may not be used, or null for a valid row."""
     c = _checks(table)
-    return (F.when(~c["kind"], "unknown_dataset")
-            .when(~c["width"], "bad_width")
-            .when(~c["feature"], "bad_feature")
-            .when(~c["target"], "bad_target")
-            .when(~c["label"], "bad_label"))
+    return F.coalesce(*[F.when(~c[check], reason) for check, reason in
+                        zip(("kind", "width", "feature", "target", "label"), REASONS)])
 
 
 def load_status_expr(table: str) -> Column:
@@ -117,12 +120,12 @@ def current_checks(raw: DataFrame, datasets: DataFrame, table: str) -> DataFrame
     row the full-row version keeps.
     """
     id_col = ID_COLUMN[table]
+    names = F.array(*[F.lit(r) for r in REASONS])
     checked = (with_dataset(raw, datasets)
-               .select(id_col, "loaded_at", "dataset_id",
-                       valid_expr(table).alias("valid"), reason_expr(table).alias("reason")))
-    latest = checked.groupBy(id_col).agg(
-        F.max_by(F.struct("dataset_id", "valid", "reason"), F.col("loaded_at")).alias("_cur"))
-    return latest.select(id_col, "_cur.dataset_id", "_cur.valid", "_cur.reason")
+               .select(id_col, "loaded_at", "dataset_id", valid_expr(table).alias("valid"),
+                       F.array_position(names, reason_expr(table)).alias("reason")))
+    latest = current_rows(checked, id_col)
+    return latest.select(id_col, "dataset_id", "valid", F.get(names, F.col("reason") - 1).alias("reason"))
 
 
 def clean_rows(raw: DataFrame, datasets: DataFrame, table: str) -> DataFrame:

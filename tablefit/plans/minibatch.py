@@ -147,7 +147,7 @@ def minibatch_fit(spark: SparkSession, rows: DataFrame, starts: DataFrame, logis
     store = TableStore(spark)
     rows = store.write(rows.select("row_id", "dataset_id", "features", "y"), "minibatch_rows")
     counts = {int(r["dataset_id"]): int(r["count"]) for r in rows.groupBy("dataset_id").count().collect()}
-    pool = store.write(pool_index(rows, total_rows=sum(counts.values())).drop("row_id"), "minibatch_pool")
+    pool = store.write(pool_index(rows).drop("row_id"), "minibatch_pool")
     fits, final = {}, []
     for s in starts.collect():
         n = counts.get(int(s["dataset_id"]), 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.columns import round_half_even
 from tablefit.operators.cleaning import bounded_broadcast, clean_features, clean_labelled, clean_regression
-from tablefit.operators.sampling import batch_positions, pool_index, random_permutation, smallest_per_group
+from tablefit.operators.sampling import draw_batches, random_permutation, smallest_per_group
 from tablefit.operators.scoring import starts_of
 from tablefit.plans.minibatch import minibatch_fit
 from tablefit.sinks.store import TableStore
@@ -56,29 +56,21 @@ def _vector_rows(t: Tables) -> DataFrame:
 def sample_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """One mini-batch per 'linear' start with a batch size: exactly batch_size distinct clean rows.
 
-    The batch is the first step's draw of the start's mini-batch fit.  Starts
-    whose batch exceeds their dataset get no rows and are written to an error
-    table.
+    The same seed draws the same rows.  Starts whose batch exceeds their
+    dataset get no rows and are written to an error table.
     """
     t = Tables(spark, base_dir)
-    rows = _vector_rows(t)
-    counts = {int(r["dataset_id"]): int(r["count"]) for r in rows.groupBy("dataset_id").count().collect()}
-    pool = pool_index(rows, total_rows=sum(counts.values()))
-    starts = starts_of(t.model_starts, "linear").where(F.col("batch_size").isNotNull()).collect()
-    picks, errors = [], []
-    for s in starts:
-        n, m = counts.get(int(s["dataset_id"]), 0), int(s["batch_size"])
-        if m > n:
-            errors.append((int(s["start_id"]), int(s["dataset_id"]), m, n))
-            continue
-        picks += [(int(s["start_id"]), int(s["dataset_id"]), int(i))
-                  for i in batch_positions(int(s["seed"]), 0, n, m)]
     store = TableStore(spark)
-    store.write(spark.createDataFrame(errors, "start_id long, dataset_id long, batch_size long, n_rows long"),
-                "sample_batch_errors")
-    chosen = spark.createDataFrame(picks, "start_id long, dataset_id long, idx long")
-    return (pool.join(bounded_broadcast(chosen), ["dataset_id", "idx"])
-            .select("start_id", "row_id", "features", "y"))
+    starts = starts_of(t.model_starts, "linear").where(F.col("batch_size").isNotNull()).select(
+        "start_id", "dataset_id", "seed", "batch_size")
+    largest = starts.agg(F.max("batch_size")).first()[0] or 0
+    drawn = store.write(draw_batches(_vector_rows(t), starts, largest), "drawn_rows")
+    sizes = drawn.groupBy("start_id").agg(F.count(F.lit(1)).alias("drawn"))
+    n_rows = F.coalesce("drawn", F.lit(0).cast("long"))
+    errors = store.write(starts.join(bounded_broadcast(sizes), "start_id", "left").where(n_rows < F.col("batch_size")).select(
+        "start_id", "dataset_id", F.col("batch_size").cast("long").alias("batch_size"), n_rows.alias("n_rows")),
+        "sample_batch_errors")
+    return drawn.join(bounded_broadcast(errors), "start_id", "left_anti").select("start_id", "row_id", "features", "y")
 
 
 def _linear_minibatch(spark: SparkSession, base_dir: str) -> DataFrame:

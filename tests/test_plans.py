@@ -65,3 +65,21 @@ def test_partitioning_helpers_give_promised_counts(spark):
         spread.unpersist()
     df = spark.range(40).withColumn("start_id", F.col("id") % 3)
     assert per_group_tasks(df, "start_id", 3).rdd.getNumPartitions() == min(slots, 6)
+
+
+@pytest.mark.parametrize("table", ["regression_rows", "labelled_points"])
+def test_current_versions_are_found_without_sorting(spark, small_dir, table):
+    from tablefit.operators.cleaning import clean_labelled, clean_regression
+    from tablefit.sources.tables import Tables
+    t = Tables(spark, small_dir)
+    clean = clean_regression if table == "regression_rows" else clean_labelled
+    text = plan_text(clean(getattr(t, table), t.datasets))
+    assert "HashAggregate" in text and "Sort" not in text
+
+
+def test_fit_input_is_checked_without_sorting(spark, small_dir):
+    from tablefit.operators.cleaning import current_checks
+    from tablefit.sources.tables import OBSERVATION_TABLES, Tables
+    t = Tables(spark, small_dir)
+    for table in OBSERVATION_TABLES:
+        assert "Sort" not in plan_text(current_checks(getattr(t, table), t.datasets, table))

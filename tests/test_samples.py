@@ -7,7 +7,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tablefit.functions.columns import hash_uniform
 from tablefit.operators.cleaning import clean_features, clean_labelled
+from tablefit.operators.sampling import draw_batches, random_permutation
 from tablefit.plans import samples
 from tablefit.plans.minibatch import minibatch_fit
 from tests.compare import assert_same, duck_rows
@@ -68,6 +70,27 @@ def test_sample_batch_is_exact_and_distinct(spark, odd_dir):
             assert sid not in per
 
 
+def test_draws_repeat_and_favour_no_row(spark):
+    """400 made-up starts draw 5 of 20 rows each: about 100 draws per row, whatever the partitioning."""
+    rows = spark.range(20).select(F.col("id").alias("row_id"), F.lit(1).cast("long").alias("dataset_id"))
+    starts = spark.range(400).select(F.col("id").alias("start_id"), F.lit(1).cast("long").alias("dataset_id"),
+                                     F.col("id").alias("seed"), F.lit(5).alias("batch_size"))
+    starts = starts.withColumn("batch_size", F.when(F.col("start_id") == 0, 50).otherwise(5))
+    one, two = ({(r.start_id, r.row_id) for r in draw_batches(rows.repartition(n), starts, 50).collect()} for n in (1, 7))
+    assert one == two and len(one) == 399 * 5 + 20
+    counts = [sum(1 for s, r in one if r == i and s) for i in range(20)]
+    assert min(counts) > 65 and max(counts) < 140
+
+
+def test_positions_follow_the_key_over_many_ranges(spark):
+    rows = spark.range(3000).select(F.col("id").alias("row_id"), (F.col("id") % 3 % 2).alias("dataset_id"))
+    numbered = random_permutation(rows.repartition(6), 3).join(rows.select("row_id", hash_uniform(
+        F.lit(3), F.lit("shuffle"), F.col("row_id")).alias("u")), "row_id").collect()
+    for ds in (0, 1):
+        own = sorted((r.position, r.u) for r in numbered if r.dataset_id == ds)
+        assert [p for p, _ in own] == list(range(len(own))) and [u for _, u in own] == sorted(u for _, u in own)
+
+
 @pytest.mark.parametrize("logistic", [False, True])
 def test_memory_bound_does_not_change_a_fit(spark, small_dir, logistic):
     """Steps run at once, in short runs, or as distributed sums use the same batches."""
