@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import seconds_between, utc_date, utc_timestamp
-from tablefit.operators.cleaning import current_annotated, current_checks, current_rows
+from tablefit.operators.cleaning import current_annotated, current_checks
+from tablefit.sinks.keyed import KeyedTable
 from tablefit.sinks.store import TableStore
 from tablefit.sources.tables import ID_COLUMN, OBSERVATION_TABLES, TABLE_OF_KIND, Tables
 
@@ -69,31 +70,20 @@ MERGE_CUTOFF = "2026-05-01 00:00:00"
 _MERGE_COLUMNS = ["row_id", "dataset_id", "x", "y", "source", "observed_at", "loaded_at"]
 
 
-def merge_latest(existing: DataFrame, batch: DataFrame, id_col: str) -> DataFrame:
-    """Upsert ``batch`` into ``existing``: every id keeps its version with the greatest loaded_at.
-
-    Merging the same batch again yields the same rows, since the union's
-    latest version per id does not change.
-    """
-    return current_rows(existing.unionByName(batch), id_col)
-
-
 def merge_row_corrections(spark: SparkSession, base_dir: str,
                           cutoff: str = MERGE_CUTOFF) -> DataFrame:
     """Write the table as of ``cutoff``, then merge the later arrivals into it, twice.
 
-    The second merge of the same batch is a no-op; the returned table is the
-    result of both merges.
+    Each merge rewrites only the parts of the table that the batch has ids in.
+    The second merge of the same batch changes nothing.
     """
     raw = Tables(spark, base_dir).regression_rows.select(*_MERGE_COLUMNS)
-    store = TableStore(spark)
+    table = KeyedTable(TableStore(spark), "regression_rows_merged", "row_id")
     ts = utc_timestamp(cutoff)
-    before = raw.where(F.col("loaded_at") < ts)
     batch = raw.where(F.col("loaded_at") >= ts)
-    table = store.write(current_rows(before, "row_id"), "regression_rows_merged_v0")
-    table = store.write(merge_latest(table, batch, "row_id"), "regression_rows_merged_v1")
-    table = store.write(merge_latest(table, batch, "row_id"), "regression_rows_merged_v2")
-    return table
+    for rows in (raw.where(F.col("loaded_at") < ts), batch, batch):
+        table.upsert(rows)
+    return table.read()
 
 
 def dedupe_exact_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,14 +9,15 @@ the job's current result table.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablefit.functions.columns import is_finite, utc_date, valid_array
+from tablefit.functions.columns import is_finite, utc_date, utc_timestamp, valid_array
 from tablefit.operators.cleaning import bounded_broadcast, current_rows
 from tablefit.operators.kmeans import assign
+from tablefit.sinks.keyed import KeyedTable
 from tablefit.sinks.store import TableStore
 from tablefit.sources.tables import Tables
 from tablefit.streaming.log import EpochLog, run_available
@@ -25,7 +26,7 @@ _REG_COLS = ["row_id", "dataset_id", "x", "y", "observed_at", "loaded_at"]
 _PT_COLS = ["point_id", "dataset_id", "coords", "device", "observed_at", "loaded_at"]
 
 
-def _latest_regression(spark: SparkSession, base_dir: str, store: TableStore, files_per_batch: int = 1,
+def _regression_versions(spark: SparkSession, base_dir: str, store: TableStore, files_per_batch: int = 1,
                        on_batch=None) -> EpochLog:
     """Stream regression_rows into a log of per-batch latest versions."""
     t = Tables(spark, base_dir)
@@ -43,12 +44,21 @@ def _latest_regression(spark: SparkSession, base_dir: str, store: TableStore, fi
 
 def stream_load_regression_rows(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                                 files_per_batch: int = 1) -> DataFrame:
-    """Latest version of every one-feature sample, upserted batch by batch; ``valid`` when x, y finite."""
+    """Latest version of every one-feature sample; ``valid`` when x and y are finite.
+
+    The table is up to date after every micro-batch, which rewrites only the parts that its samples
+    are in.  A replayed batch changes nothing.
+    """
     store = store or TableStore(spark)
-    log = _latest_regression(spark, base_dir, store, files_per_batch)
-    cur = log.latest(["row_id"]).select(*_REG_COLS)
-    out = cur.withColumn("valid", is_finite(F.col("x")) & is_finite(F.col("y")))
-    return store.write(out, "regression_current")
+    table = KeyedTable(store, "regression_current", "row_id")
+
+    def handle(batch: DataFrame, epoch: int):
+        valid = is_finite(F.col("x")) & is_finite(F.col("y"))
+        table.upsert(batch.select(*_REG_COLS).withColumn("valid", valid))
+
+    run_available(spark, Tables(spark, base_dir).stream("regression_rows", files_per_batch), handle,
+                  store.path("_checkpoint_regression"))
+    return table.read()
 
 
 def _valid_regression(df: DataFrame) -> DataFrame:
@@ -88,7 +98,7 @@ def stream_dataset_stats(spark: SparkSession, base_dir: str, store: TableStore |
                                                                 for c in ("mean_x", "mean_y", "min_x", "max_x")])
         stats.write(fresh.unionByName(empty).withColumn("epoch", F.lit(epoch)), epoch)
 
-    _latest_regression(spark, base_dir, store, files_per_batch, on_batch)
+    _regression_versions(spark, base_dir, store, files_per_batch, on_batch)
     latest = (stats.read().drop("_epoch").groupBy("dataset_id")
               .agg(F.max_by(F.struct("n", "mean_x", "mean_y", "min_x", "max_x"), "epoch").alias("s")))
     out = latest.select("dataset_id", "s.*").where(F.col("n") > 0)
@@ -106,35 +116,23 @@ def _point_status(points: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def stream_load_cluster_points(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                                files_per_batch: int = 1) -> DataFrame:
-    """Latest version of every clustering point with its status; clean and quarantined tables.
+    """Latest version of every clustering point with its status: 'ok', 'bad_width' or 'invalid'.
 
-    Every micro-batch routes its versions to the clean log (status 'ok') or
-    the quarantine log as they arrive; the clean and quarantine tables are
-    the latest versions per point, so a later version moves a point between
-    them.  Nothing is dropped for lateness.
+    Every micro-batch brings the table up to date; its clean and quarantined points lie in separate
+    folders, and a later version moves a point between them.  Nothing is dropped for lateness.
     """
     t = Tables(spark, base_dir)
     store = store or TableStore(spark)
-    versions = EpochLog(store, "point_versions")
-    clean = EpochLog(store, "points_clean_log")
-    quarantine = EpochLog(store, "points_quarantine_log")
+    table = KeyedTable(store, "points_current", "point_id", split_by="clean")
     datasets = t.datasets
 
     def handle(batch: DataFrame, epoch: int):
-        latest = _point_status(current_rows(batch.select(*_PT_COLS), "point_id"), datasets)
-        latest = latest.select(*_PT_COLS, "status").cache()
-        versions.write(latest, epoch)
-        clean.write(latest.where(F.col("status") == "ok"), epoch)
-        quarantine.write(latest.where(F.col("status") != "ok"), epoch)
-        latest.unpersist()
+        checked = _point_status(current_rows(batch.select(*_PT_COLS), "point_id"), datasets)
+        table.upsert(checked.select(*_PT_COLS, "status", (F.col("status") == "ok").alias("clean")))
 
     run_available(spark, t.stream("cluster_points", files_per_batch), handle,
                   store.path("_checkpoint_points"))
-    cur = versions.latest(["point_id"]).select(*_PT_COLS, "status")
-    out = store.write(cur, "points_current")
-    store.write(out.where(F.col("status") == "ok"), "points_clean")
-    store.write(out.where(F.col("status") != "ok"), "points_quarantine")
-    return out
+    return table.read().select(*_PT_COLS, "status")
 
 
 def stream_cluster_assign(spark: SparkSession, base_dir: str, store: TableStore | None = None,
@@ -183,87 +181,78 @@ WINDOW_SECONDS = 3600
 CLOSE_AFTER_SECONDS = 6 * 3600
 
 
-def _window_results(arrivals: DataFrame, starts: DataFrame) -> DataFrame:
-    """Per simple start and hour window: counted rows, their loss and the row ids with no in-time version."""
-    close = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS + CLOSE_AFTER_SECONDS} SECONDS")
-    a = arrivals.withColumn("_in_time", F.col("loaded_at") <= close)
-    per_row = (a.groupBy("dataset_id", "window_start", "row_id")
-               .agg(F.max("_in_time").alias("_any"),
-                    F.max_by(F.struct("x", "y"), F.when(F.col("_in_time"), F.col("loaded_at"))).alias("_v")))
-    dropped = (per_row.groupBy("dataset_id", "window_start")
-               .agg(F.count(F.when(~F.col("_any"), 1)).alias("dropped")))
-    counted = per_row.where(F.col("_any") & is_finite(F.col("_v.x")) & is_finite(F.col("_v.y")))
-    r = F.col("_v.x") * F.element_at("w", 1) + F.col("b") - F.col("_v.y")
-    losses = (counted.join(bounded_broadcast(starts), "dataset_id")
-              .groupBy("start_id", "dataset_id", "window_start")
-              .agg(F.count(F.lit(1)).alias("n"), (F.avg(r * r) / 2).alias("loss")))
-    return losses.join(dropped, ["dataset_id", "window_start"]).select(
-        "start_id", "window_start", "n", "loss", "dropped")
+_WINDOW_ROW = ["dataset_id", "window_start", "row_id"]
+
+
+def _window_losses(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per simple start and hour window: its finite rows and their loss."""
+    r = F.col("x") * F.element_at("w", 1) + F.col("b") - F.col("y")
+    return (_valid_regression(rows).join(bounded_broadcast(starts), "dataset_id")
+            .groupBy("start_id", "dataset_id", "window_start")
+            .agg(F.count(F.lit(1)).alias("n"), (F.avg(r * r) / 2).alias("loss")))
 
 
 def windowed_loss_monitor(spark: SparkSession, base_dir: str, store: TableStore | None = None,
                           files_per_batch: int = 1, flush_at_end: bool = True) -> DataFrame:
     """Loss of every one-feature start per hour of observation, each hour emitted once when it closes.
 
-    A window [h, h + 1 hour) closes six hours after it ends.  Arrivals are
-    logged by window; after each micro-batch, windows whose close time the
-    arrival clock (greatest loaded_at so far) has passed are computed from
-    their own log partitions and emitted once, and are never read again.
-    With ``flush_at_end`` the returned table also has the windows still open, as
-    far as they have come; they are not emitted, and later runs complete them.
+    A window [h, h + 1 hour) closes six hours after it ends, by the arrival clock (greatest loaded_at so
+    far).  Between micro-batches only the current rows of open windows are kept, in two folders that are
+    written by turns, so a replayed batch finds what it started from.  Of closed windows only row ids
+    stay: rows that arrive too late are counted against them whenever the table is read.  With
+    ``flush_at_end`` the returned table also has the windows still open, as far as they have come; they
+    are not emitted, and later runs complete them.
     """
     t = Tables(spark, base_dir)
     store = store or TableStore(spark)
-    arrivals = EpochLog(store, "window_arrivals")
+    current = EpochLog(store, "window_arrivals")
     emitted = EpochLog(store, "window_results")
+    counted = EpochLog(store, "window_counted_ids")
+    late = EpochLog(store, "window_late_ids")
     starts = bounded_broadcast(t.model_starts.where(F.col("model") == "simple")
                                .select("start_id", "dataset_id", "w", "b")).cache()
-    state = {"done": set(), "seen": set(), "clock": None}
-    if emitted.exists():
-        state["done"] = {r[0] for r in emitted.read().select("window_start").distinct().collect()}
-    if arrivals.exists():
-        state["seen"] = {r[0] for r in arrivals.read().select("window_start").distinct().collect()}
-        state["clock"] = arrivals.read().agg(F.max("loaded_at")).first()[0]
-
-    def emit(windows: list, epoch: int):
-        if not windows:
-            return
-        wins = spark.createDataFrame([(w,) for w in windows], "window_start timestamp_ntz")
-        rows = arrivals.read().join(bounded_broadcast(wins), "window_start")
-        emitted.write(_window_results(rows, starts), epoch)
-        state["done"].update(windows)
+    closes = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS + CLOSE_AFTER_SECONDS} SECONDS")
 
     def handle(batch: DataFrame, epoch: int):
-        rows = batch.select("row_id", "dataset_id", "x", "y", "loaded_at",
-                            F.date_trunc("hour", "observed_at").alias("window_start"))
-        arrivals.write(rows, epoch)
-        summary = rows.groupBy("window_start").agg(F.max("loaded_at").alias("hi")).collect()
-        state["seen"].update(r["window_start"] for r in summary)
-        his = [r["hi"] for r in summary if r["hi"] is not None]
-        if his and (state["clock"] is None or max(his) > state["clock"]):
-            state["clock"] = max(his)
-        if state["clock"] is None:
-            return
-        lag = timedelta(seconds=WINDOW_SECONDS + CLOSE_AFTER_SECONDS)
-        closed = sorted(w for w in state["seen"] - state["done"] if w + lag < state["clock"])
-        emit(closed, epoch)
+        rows = batch.select(*_WINDOW_ROW[::2], F.date_trunc("hour", "observed_at").alias("window_start"), "x", "y", "loaded_at")
+        clock = None
+        kept = rows.limit(0)
+        if epoch:
+            before = current.read_epoch((epoch - 1) % 2)
+            clock = before.agg(F.max("loaded_at")).first()[0]
+            kept = before.where(F.col("window_start").isNotNull())
+        now = max(c for c in (clock, rows.agg(F.max("loaded_at")).first()[0], datetime.min) if c is not None)
+        in_time = F.col("loaded_at") <= closes
+        if clock is not None:  # what belongs to an emitted window comes too late, whatever it says
+            in_time = in_time & (closes >= utc_timestamp(str(clock)))
+        late.write(rows.where(~in_time).select(*_WINDOW_ROW).distinct(), epoch)
+        merged = (kept.unionByName(rows.where(in_time)).groupBy(*_WINDOW_ROW)
+                  .agg(*[F.max_by(c, "loaded_at").alias(c) for c in ("x", "y", "loaded_at")]).cache())
+        closed = merged.where(closes < utc_timestamp(str(now)))
+        emitted.write(_window_losses(closed, starts), epoch)
+        counted.write(closed.select(*_WINDOW_ROW), epoch)
+        mark = spark.createDataFrame([(None, None, None, None, None, now)], merged.schema)
+        current.write(merged.where(closes >= utc_timestamp(str(now))).unionByName(mark), epoch % 2)
+        merged.unpersist()
 
     try:
         run_available(spark, t.stream("regression_rows", files_per_batch), handle,
                       store.path("_checkpoint_windows"))
-        still_open = sorted(state["seen"] - state["done"]) if flush_at_end else []
-        if still_open:
-            wins = spark.createDataFrame([(w,) for w in still_open], "window_start timestamp_ntz")
-            so_far = store.write(_window_results(arrivals.read().join(bounded_broadcast(wins), "window_start"), starts),
-                                 "open_windows")
+        if not emitted.exists():
+            return spark.createDataFrame([], "start_id long, window_start timestamp_ntz, n bigint, loss double, "
+                                             "dropped bigint")
+        still_open = current.read_epoch(max(emitted.epochs()) % 2).where(F.col("window_start").isNotNull())
+        losses = emitted.read().drop("_epoch")
+        if flush_at_end:
+            losses = losses.unionByName(_window_losses(still_open, starts))
+        known = counted.read().select(*_WINDOW_ROW).unionByName(still_open.select(*_WINDOW_ROW))
+        dropped = (late.read().select(*_WINDOW_ROW).distinct().join(known, _WINDOW_ROW, "left_anti")
+                   .groupBy("dataset_id", "window_start").agg(F.count(F.lit(1)).alias("dropped")))
+        return store.write(losses.join(dropped, ["dataset_id", "window_start"], "left").select(
+            "start_id", "window_start", "n", "loss", F.coalesce("dropped", F.lit(0).cast("long")).alias("dropped")),
+            "window_table")
     finally:
         starts.unpersist()
-    if still_open:
-        return emitted.read().drop("_epoch").unionByName(so_far) if emitted.exists() else so_far
-    if not emitted.exists():
-        return spark.createDataFrame([], "start_id long, window_start timestamp_ntz, n bigint, loss double, "
-                                         "dropped bigint")
-    return emitted.read().drop("_epoch")
 
 
 def device_point_counts(spark: SparkSession, base_dir: str, store: TableStore | None = None,

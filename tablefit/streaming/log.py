@@ -40,6 +40,9 @@ class EpochLog:
         fs = pattern.getFileSystem(self.store.spark.sparkContext._jsc.hadoopConfiguration())
         return [int(f.getPath().getParent().getName().split("=")[1]) for f in fs.globStatus(pattern) or []]
 
+    def read_epoch(self, epoch: int) -> DataFrame:
+        return self.store.spark.read.parquet(os.path.join(self.root, f"_epoch={int(epoch)}"))
+
     def read(self) -> DataFrame:
         return self.store.spark.read.parquet(self.root)
 

@@ -123,6 +123,23 @@ def test_window_monitor_matches_brute_force(spark, odd_dir):
         assert math.isclose(got[k][1], loss, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_window_monitor_counts_rows_that_come_after_their_window_closed(spark, odd_dir):
+    folder, files = split_copy(odd_dir, "regression_rows", 24)
+    for i, (path, part) in enumerate(files):
+        pq.write_table(part, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    store = TableStore(spark)
+    got = {(r.start_id, r.window_start): (r.n, r.loss, r.dropped)
+           for r in jobs.windowed_loss_monitor(spark, folder, store=store).collect()}
+    want = brute_windows(spark, odd_dir)
+    assert got.keys() == want.keys() and sum(v[2] for v in want.values()) > 0
+    for k, (n, loss, dropped) in want.items():
+        assert (got[k][0], got[k][2]) == (n, dropped) and math.isclose(got[k][1], loss, rel_tol=1e-9, abs_tol=1e-12)
+    emitted = EpochLog(store, "window_results").read()
+    assert emitted.count() == emitted.select("start_id", "window_start").distinct().count()
+    assert EpochLog(store, "window_arrivals").read().count() < sum(part.num_rows for _, part in files) / 4
+
+
 def test_online_fit_takes_one_step_per_batch(spark, odd_dir):
     got = jobs.stream_online_linear_fit(spark, odd_dir).collect()
     assert got and all(r.batches <= 1 for r in got)
