@@ -10,14 +10,14 @@ The points reached are those of taking one step after the other, up to rounding.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablefit.operators.blocks import unpacked
+from tablefit.operators.blocks import SUMS, added_up, unpacked
 from tablefit.plans.descent import FitResult
 
 #: Points that one job measures per start.
@@ -29,9 +29,6 @@ EXACT = 1e-13
 #: Scores that a task holds at once.
 SCORES_AT_ONCE = 1 << 21
 
-_SUMS = "start_id long, at int, sums array<double>"
-
-
 @dataclass
 class Run:
     """One start's descent: ``guess`` holds the points from step ``done`` on, the first one exact."""
@@ -92,24 +89,6 @@ class Run:
                          self.loss if ok else None, self.history)
 
 
-def _sums_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
-    for batch in batches:
-        lists = batch.column("sums")
-        cuts, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-        for i, key in enumerate(zip(batch.column("start_id").to_pylist(), batch.column("at").to_pylist())):
-            yield *key, values[cuts[i]:cuts[i + 1]]
-
-
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds up the tasks' sums of the points dealt to this one."""
-    totals: dict[tuple[int, int], np.ndarray] = {}
-    for start, at, part in _sums_in(batches):
-        totals[start, at] = totals[start, at] + part if (start, at) in totals else part.copy()
-    yield pa.record_batch({"start_id": pa.array([k[0] for k in totals], pa.int64()),
-                           "at": pa.array([k[1] for k in totals], pa.int32()),
-                           "sums": pa.array(list(totals.values()), pa.list_(pa.float64()))})
-
-
 def _measured(points: dict[int, list[tuple[int, np.ndarray, np.ndarray, bool]]]):
     """Adds up a task's gradients and losses at the points of every start on its datasets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +111,8 @@ def _measured(points: dict[int, list[tuple[int, np.ndarray, np.ndarray, bool]]])
                             total[a:a + step, -1][need] += (np.maximum(z, 0.0) - y * z + np.log1p(np.exp(-np.abs(z)))).sum(1)
         for start, total in sums.items():
             cuts = np.arange(0, total.size + 1, total.shape[1], dtype=np.int32)
-            yield pa.record_batch({"start_id": pa.array(np.full(len(total), start, np.int64)),
-                                   "at": pa.array(np.arange(len(total), dtype=np.int32)),
+            yield pa.record_batch({"owner": pa.array(np.full(len(total), start, np.int64)),
+                                   "part": pa.array(np.arange(len(total), dtype=np.int32)),
                                    "sums": pa.ListArray.from_arrays(pa.array(cuts), pa.array(total.ravel()))})
     return run
 
@@ -148,10 +127,8 @@ def descend_together(blocks: DataFrame, runs: list[Run], points_at_once: int = P
         points: dict[int, list] = {}
         for r in live:
             points.setdefault(r.dataset_id, []).append((r.start_id, r.guess, r.wanted(), r.squared))
-        parts = blocks.mapInArrow(_measured(points), _SUMS)
-        sums = parts.repartition("start_id", "at").mapInArrow(_merged, _SUMS)
         found = {r.start_id: np.zeros((len(r.guess), r.guess.shape[1] + 1)) for r in live}
-        for start, at, total in _sums_in(sums.toArrow().to_batches()):
+        for start, at, total in added_up(blocks.mapInArrow(_measured(points), SUMS)):
             found[start][at] = total
         for r in live:
             r.advance(found[r.start_id] / r.n_rows, points_at_once)

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablefit.operators import blocks, moments
 from tablefit.operators.blocks import packed_rows
 from tablefit.operators.cleaning import clean_features, clean_labelled, clean_regression
 from tablefit.operators.moments import dataset_moments
 from tablefit.plans import regression
-from tablefit.plans.descent import fit_linear_starts, logistic_full_batch
+from tablefit.plans.descent import fit_linear_starts, linear_descent, logistic_full_batch
 from tablefit.plans.trajectory import Run, descend_together
 from tablefit.sources.tables import Tables
 
@@ -60,6 +61,22 @@ def test_linear_fits_match_row_by_row(spark, small_dir, model):
         assert _close(got.b, want[1])
 
 
+def test_wide_dataset_fits_with_few_rows_of_sums(spark):
+    """600 made-up features: 180,901 products per task travel as six rows."""
+    rng = np.random.default_rng(7)
+    X, w0 = rng.normal(3, 1, (90, 600)), rng.normal(0, 0.01, 600)
+    y = X @ rng.normal(0, 1, 600)
+    rows = spark.createDataFrame([(5, x.tolist(), float(t)) for x, t in zip(X, y)], "dataset_id long, features array<double>, y double")
+    rows = rows.repartition(3).persist()
+    shift = {5: np.append(X.mean(0), y.mean())}
+    assert rows.mapInArrow(moments._partial_sums(shift), blocks.SUMS).count() <= 3 * 7
+    m = dataset_moments(rows)[5]
+    assert m.n == 90 and np.allclose(m.uu, (X - m.mu).T @ (X - m.mu)) and np.allclose(m.uv, (X - m.mu).T @ (y - m.muy))
+    status, w, b, _, _ = linear_descent(m, w0, 0.5, 1e-5, 30, None)
+    want = brute_linear(X, y, w0, 0.5, 1e-5, 30)
+    assert status == "ok" and np.allclose(w, want[0], rtol=1e-9, atol=1e-12) and _close(b, want[1])
+
+
 def test_hand_worked_simple_case(spark):
     """(1,3), (2,5), (3,7) at rate 0.1 from zero: loss 13.833333 then 2.744259."""
     from tablefit.plans.descent import linear_descent
@@ -187,10 +204,10 @@ def test_guessed_points_end_where_single_steps_end(spark, points_at_once):
     rows = spark.createDataFrame([(i, 1, v.tolist(), float(c)) for i, (v, c) in enumerate(zip(X, y))],
                                  "row_id long, dataset_id long, features array<double>, y double")
     cases = [(0.05, 40, True), (3.0, 25, False), (0.0, 10, False), (math.inf, 5, True)]
-    blocks = packed_rows(rows, block_bytes=800).persist()
-    assert blocks.count() > 2
+    packed = packed_rows(rows, block_bytes=800).persist()
+    assert packed.count() > 2
     runs = [Run(i, 1, 90, lr, steps, 5, squared, np.array([[0.1, 0.0, -0.1, 0.2]])) for i, (lr, steps, squared) in enumerate(cases)]
-    results = descend_together(blocks, runs, points_at_once)
+    results = descend_together(packed, runs, points_at_once)
     for r, (lr, steps, squared) in zip(results[:3], cases):
         w, b, loss = brute_features(X, y, [0.1, 0.0, -0.1], 0.2, lr, steps, squared)
         assert r.status == "ok" and r.steps_done == steps
