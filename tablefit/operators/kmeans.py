@@ -253,18 +253,22 @@ def cluster_sums(blocks: DataFrame, fits: list[Fit]) -> tuple[dict[int, dict[int
     sums; and per start the number of points whose distances were measured.  Tasks emit one row per
     start and cluster, whatever the number of points.
     """
-    width = max(f.cents.shape[1] for f in fits)
     partial = blocks.mapInArrow(_partial_sums(_by_dataset(fits)), _SUMS_SCHEMA)
-    merged = partial.groupBy("start_id", "cluster").agg(
-        F.sum("size").alias("size"), F.min("first_point_id").alias("first_point_id"), F.sum("measured").alias("measured"),
-        F.array(*[F.sum(F.get("sums", F.lit(j))) for j in range(width)]).alias("sums"))
+    # One row per coordinate keeps the plan the same for every width and iteration.
+    merged = (partial.select("start_id", "cluster", "size", "first_point_id", "measured", F.posexplode("sums").alias("at", "v"))
+              .groupBy("start_id", "cluster", "at").agg(
+                  F.sum("size").alias("size"), F.min("first_point_id").alias("first_point_id"),
+                  F.sum("measured").alias("measured"), F.sum("v").alias("v")))
     widths = {f.start_id: f.cents.shape[1] for f in fits}
     found: dict[int, dict[int, tuple]] = {}
     measured: dict[int, int] = {}
     for r in merged.collect():
-        found.setdefault(r["start_id"], {})[r["cluster"]] = (
-            r["size"], r["first_point_id"], np.array(r["sums"][:widths[r["start_id"]]], dtype=np.float64))
-        measured[r["start_id"]] = measured.get(r["start_id"], 0) + r["measured"]
+        s, c = r["start_id"], r["cluster"]
+        own = found.setdefault(s, {})
+        if c not in own:
+            own[c] = r["size"], r["first_point_id"], np.zeros(widths[s])
+            measured[s] = measured.get(s, 0) + r["measured"]
+        own[c][2][r["at"]] = r["v"]
     return found, measured
 
 
