@@ -46,7 +46,7 @@ def _fingerprint(words: list[bytes], size: int, seed: int) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle: int = 3,
                  seed: int = 42) -> DataFrame:
-    """``id_col`` and ``fingerprint`` (long): bit i is set if most shingle hashes have it set.
+    """``id_col``, ``fingerprint`` (long): bit i is set if most shingle hashes have it set, and ``text_hash``.
 
     A-Z are lowered, words are runs without ASCII white space, shingles count as often as they
     occur, and a text with fewer words is one shingle.  No words (or null): zero.
@@ -55,9 +55,10 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sh
         for block in text_blocks(batches):
             values = [_fingerprint(t.lower().split(), shingle, seed) for t in block.texts()]
             yield pa.record_batch({"id": block.batch.column(0).slice(block.first, block.last - block.first),
-                                   "fingerprint": pa.array(np.array(values, np.uint64).view(np.int64))})
-    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-            .mapInArrow(run, "id long, fingerprint long").withColumnRenamed("id", id_col))
+                                   "fingerprint": pa.array(np.array(values, np.uint64).view(np.int64)),
+                                   "text_hash": block.batch.column(2).slice(block.first, block.last - block.first)})
+    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+            .mapInArrow(run, "id long, fingerprint long, text_hash long").withColumnRenamed("id", id_col))
 
 
 def bit_statistics(prints: DataFrame) -> tuple[int, np.ndarray]:
@@ -208,22 +209,28 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     return dealt.repartition(*order).sortWithinPartitions(*order).mapInArrow(_links(distance), "a long, b long")
 
 
+def _classes(spark: SparkSession, prints: DataFrame, id_col: str, distance: int, store: TableStore) -> DataFrame:
+    """For every ``fingerprint``: the smallest one reachable by links (``root``) and the smallest id of its component."""
+    distinct = store.write(prints.where(F.col(id_col).isNotNull()).groupBy("fingerprint").agg(F.min(id_col).alias("least")),
+                           "distinct")
+    links = near_links(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), distance)
+    roots = connected_components(spark, links, store).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return rooted.drop("least").join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                           shingle: int = 3, distance: int = 3, seed: int = 42) -> DataFrame:
     """``id_col``, ``fingerprint`` (long) and ``component_id`` of every row.
 
     Documents are linked if their fingerprints differ in at most ``distance`` bits; a component's id
-    is the smallest document id in it.  Texts with equal fingerprints are searched once.  A row
-    without an id has no component (null), and joins no others.
+    is the smallest document id in it.  Texts with equal fingerprints are searched once.  Rows that
+    share an id but not a text are documents of their own.  A row without an id has no component
+    (null), and joins no others.
     """
     store = TableStore(spark)
     prints = store.write(fingerprints(docs, id_col, text, shingle, seed), "fingerprints")
-    distinct = store.write(prints.where(F.col(id_col).isNotNull()).groupBy("fingerprint")
-                           .agg(F.min(id_col).alias("id")), "distinct")
-    roots = connected_components(spark, near_links(distinct, distance), store)
-    classes = distinct.join(roots, distinct.id == roots.node, "left").select(
-        "fingerprint", F.coalesce("root", "id").alias("component_id"))
-    return (prints.join(classes, "fingerprint", "left")
+    return (prints.join(_classes(spark, prints, id_col, distance, store), "fingerprint", "left")
             .select(id_col, "fingerprint", F.when(F.col(id_col).isNotNull(), F.col("component_id")).alias("component_id")))
 
 
@@ -235,7 +242,18 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                            shingle: int = 3, distance: int = 3) -> DataFrame:
-    """Rows of ``docs`` whose id is the smallest of their near-duplicate group; rows without an id stay."""
-    groups = near_duplicate_groups(spark, docs, id_col, text, shingle, distance)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti")
+    """One row of ``docs`` for every near-duplicate group: that with the smallest id.
+
+    Rows are told apart by id and text, so another text under the id of a duplicate stays, and of
+    rows that repeat both, one stays.  Rows without an id all stay.
+    """
+    store = TableStore(spark)
+    prints = store.write(fingerprints(docs, id_col, text, shingle), "fingerprints")
+    first = (prints.join(_classes(spark, prints, id_col, distance, store), "fingerprint").where(F.col(id_col) == F.col("component_id"))
+             .groupBy("root", F.col(id_col).alias("id"), "text_hash").agg(F.count("*").alias("copies"))
+             .groupBy("root").agg(F.min(F.struct("id", "text_hash", "copies")).alias("kept")).select("kept.*"))
+    first = store.write(first, "kept")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"))
+    single = rows.join(first, ["id", "text_hash"], "left").where("id is null or copies = 1")
+    repeated = rows.join(first.where("copies > 1"), ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
+    return single.select("row.*").unionByName(repeated.select("row.*"))

@@ -85,3 +85,14 @@ def test_empty_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in nd.near_duplicate_groups(spark, docs).collect()) == [
         (0, 0), (4, 4), (4, 4)]
     assert nd.near_duplicate_groups(spark, docs.limit(0)).count() == 0
+
+
+def test_removal_tells_rows_apart_by_text(spark):
+    first, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(1, first, "a"), (4, first, "b"), (4, other, "c"), (5, "only once", "d"), (5, "only once", "d"), (6, None, "e"),
+            (7, "", "f"), (None, first, "g"), (None, first, "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_hash string")
+    kept = nd.keep_one_of_each_group(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.text_hash for r in kept.collect()) == ["a", "c", "d", "e", "g", "h"]
+    assert nd.keep_one_of_each_group(spark, docs.limit(0)).count() == 0
