@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.llm.expressions import let, located
+from tablefit.llm.expressions import let, located, running
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 
@@ -150,18 +150,33 @@ def find_personal_data(docs: DataFrame, text: str = "text", result: str = "spans
     return docs.withColumn(result, F.array_sort(F.concat(fixed_spans(full), more)))
 
 
+def _without(text: Column, spans: Column, page: int = 512) -> Column:
+    """``text`` with each span replaced by its kind; of spans that overlap, the first names them all.
+
+    Finding a place in a text means counting from its start, so the text is first cut into pages and
+    each piece between spans is taken from the pages it touches.
+    """
+    def replace(pages: Column, found: Column) -> Column:
+        piece = lambda start, end: F.substring(F.array_join(F.slice(
+            pages, (start / page).cast("int") + 1, (end / page).cast("int") - (start / page).cast("int") + 1), ""),
+            start % page + 1, end - start)
+        after = running(F.transform(found, lambda s: s["end"]), F.greatest)
+        heads = F.filter(F.zip_with(found, after, lambda s, at: F.struct(at.alias("at"), s["start"].alias("start"), s["kind"].alias("kind"))),
+                         lambda s: s["start"] >= s["at"])
+        label = lambda kind: F.concat(F.lit("<"), F.element_at(F.array(*map(F.lit, KINDS)), kind + 1), F.lit(">"))
+        last = piece(F.array_max(F.transform(found, lambda s: s["end"])), F.length(text))
+        return F.concat(F.array_join(F.transform(heads, lambda s: F.concat(piece(s["at"], s["start"]), label(s["kind"]))), ""), last)
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{page}}}"), F.lit(0))
+    return let(cut, lambda pages: let(spans, lambda found: replace(pages, found)))
+
+
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in angle brackets; null stays null."""
-    spans, start = "_personal_data", F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def add(state: Column, span: Column) -> Column:
-        before = F.substring(F.col(text), state["at"] + 1, span["start"] - state["at"])
-        label = F.concat(F.lit("<"), F.element_at(F.array(*map(F.lit, KINDS)), span["kind"] + 1), F.lit(">"))
-        return F.when(span["start"] >= state["at"], F.struct(span["end"].alias("at"), F.concat(state["out"], before, label).alias("out"))
-                      ).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out")))
-    rest = lambda state: F.concat(state["out"], F.substring(F.col(text), state["at"] + 1, F.length(text)))
+    spans = "_personal_data"
+    while spans in docs.columns:
+        spans += "_"
     found = find_personal_data(docs, text, spans)
-    return found.withColumn(text, F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(F.col(text))).drop(spans)
+    return found.withColumn(text, F.when(F.size(spans) > 0, _without(F.col(text), F.col(spans))).otherwise(F.col(text))).drop(spans)
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from tablefit.llm.personal_data import KINDS, find_personal_data, label_probabilities, redact, train_classifier
 
@@ -74,3 +75,29 @@ def test_classifier_follows_labels_at_any_share():
         for p in counts:
             score = sum(w for i, w in enumerate(weights[:-1]) if p >> i & 1) + weights[-1]
             assert (score > 0) == (p & 0b111 == 0b111), (common, p)
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    # A made-up log of 100,000 addresses in one text.
+    line = lambda i: f"é{i} from user{i}@host.example at 10.0.{i % 256}.{i // 256 % 256}\n"
+    docs = spark.createDataFrame([(0, "".join(map(line, range(100_000))))], "doc_id int, text string")
+    began = time.monotonic()
+    text = docs.first().text
+    assert [tuple(s) for s in find_personal_data(docs).first().spans] == fixed(text)
+    assert redact(docs).first().text == re.sub(r"10\.0\.[0-9]+\.[0-9]+", "<ip>", re.sub(r"user[0-9]+@host\.example", "<email>", text))
+    assert time.monotonic() - began < 90
+
+
+def test_redaction_of_touching_and_overlapping_spans(spark):
+    texts = {0: "1.2.3.4@host.example and x", 1: "+1 555 010 7788 " * 90 + "end", 2: "a@b.c" * 3, 3: "é" * 512 + "a@b.c",
+             4: "a@b.c" + "é" * 507, 5: "x" * 1024}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, _personal_data string")
+    found = find_personal_data(docs, "_personal_data").collect()
+    for row in found:
+        out, at = "", 0
+        for start, kind, end in row.spans:
+            if start >= at:
+                out += texts[row.doc_id][at:start] + f"<{KINDS[kind]}>"
+            at = max(at, end)
+        texts[row.doc_id] = out + texts[row.doc_id][at:]
+    assert {r.doc_id: r[1] for r in redact(docs, "_personal_data").collect()} == texts
