@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterable
 from zlib import crc32
 
 import numpy as np
@@ -28,8 +30,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Open elements that a new one of the same kind closes.
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 
-MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
-                    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S | re.I)
+# Every alternative also matches at the end of the page, so a tag that nothing closes is read once.
+MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)|<[!?][^>]*+(?:>|\Z)"""
+                    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(>|\Z)""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Usual containers of an article, and of what is not part of one.
@@ -41,18 +44,56 @@ OTHERS = ("nav", "header", "footer", "aside", "form", 'div class="ad"', 'div cla
 TAG_BINS, WORD_BINS, HIDDEN_SIZE = 48, 16, 12
 
 
-def leaf_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
-    """Text, tags with their classes, and share of linked text of every block that has text."""
-    blocks, stack, parts, linked, at, in_link = [], [], [], 0, 0, False
+def _bins(tags: Iterable[str]) -> int:
+    """Hashed tags, as bits of an integer."""
+    out = 0
+    for tag in tags:
+        out |= 1 << crc32(tag.encode()) % TAG_BINS
+    return out
+
+
+class Path:
+    """The open elements around a block, outermost first: each with its name and classes.
+
+    A path shares its beginning with that of the surrounding element, so deep nesting takes no more
+    memory or time than flat markup.
+    """
+
+    __slots__ = ("parent", "names", "bins")
+
+    def __init__(self, parent: Path | None, names: tuple[str, ...]):
+        self.parent, self.names = parent, names
+        self.bins = _bins(names) | (parent.bins if parent else 0)
+
+    def tags(self) -> tuple[str, ...]:
+        parts, at = [], self
+        while at:
+            parts.append(at.names)
+            at = at.parent
+        return tuple(name for names in reversed(parts) for name in names)
+
+
+NO_PATH = Path(None, ())
+
+
+def parse_blocks(page: str) -> list[tuple[str, Path, float]]:
+    """Text, path and share of linked text of every block that has text.
+
+    A tag that the page ends in before it is closed is text.
+    """
+    blocks, stack, parts, linked, at, in_link = [], [NO_PATH], [], 0, 0, False
+    opened = Counter()
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, tuple(name for _, names in stack for name in names), min(1.0, linked / len(text))))
+            blocks.append((text, stack[-1], min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
     for mark in MARKUP.finditer(page):
+        if mark[3] and not mark[5]:
+            break
         piece = page[at:mark.start()]
         parts.append(piece)
         linked += len(piece) if in_link else 0
@@ -66,26 +107,35 @@ def leaf_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
                 parts.append(" ")
             continue
         close()
-        open_names = [n for n, _ in stack]
         if mark[2]:
-            if name in open_names:
-                del stack[len(stack) - 1 - open_names[::-1].index(name):]
+            while opened[name]:
+                last = stack.pop().names[0]
+                opened[last] -= 1
+                if last == name:
+                    break
         elif name not in VOID:
-            if name in CLOSES_ITSELF and open_names and open_names[-1] == name:
+            if name in CLOSES_ITSELF and len(stack) > 1 and stack[-1].names[0] == name:
                 stack.pop()
+                opened[name] -= 1
             names = re.split(r"[\s_-]+", " ".join("".join(found) for found in NAMES.findall(mark[4])).lower())
-            stack.append((name, (name, *(f".{n}" for n in names if n))))
+            stack.append(Path(stack[-1], (name, *(f".{n}" for n in names if n))))
+            opened[name] += 1
     parts.append(page[at:])
     close()
     return blocks
 
 
-def block_vectors(blocks: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray:
-    """Per block: hashed tags of its path, hashed words, length and share of links."""
+def leaf_blocks(page: str, most: int | None = None) -> list[tuple[str, tuple[str, ...], float]]:
+    """Like ``parse_blocks``, with the tags of each path written out; at most the first ``most`` blocks."""
+    return [(text, path.tags(), links) for text, path, links in parse_blocks(page)[:most]]
+
+
+def block_vectors(blocks: list[tuple[str, int, float]]) -> np.ndarray:
+    """Per block (text, hashed tags, share of links): its tags, hashed words, length and links."""
     out = np.zeros((len(blocks), TAG_BINS + WORD_BINS + 2), np.float32)
-    for row, (text, tags, links) in zip(out, blocks):
-        for tag in tags:
-            row[crc32(tag.encode()) % TAG_BINS] = 1
+    tags = np.array([bins for _, bins, _ in blocks], "<u8").view(np.uint8).reshape(len(blocks), 8)
+    out[:, :TAG_BINS] = np.unpackbits(tags, axis=1, bitorder="little")[:, :TAG_BINS]
+    for row, (text, _, links) in zip(out, blocks):
         own = text.lower().encode().split()
         for word in own:
             row[TAG_BINS + crc32(word) % WORD_BINS] += 1 / len(own)
@@ -105,18 +155,22 @@ class BlockLabeller:
         self.weights = [rng.normal(0, 0.2, shape).astype(np.float32) for shape in
                         ((width, 4 * h), (h, 4 * h), (4 * h,), (width, 4 * h), (h, 4 * h), (4 * h,), (2 * h,), (1,))]
 
-    def _read(self, x: np.ndarray, real: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, list]:
-        h, c, out, past = np.zeros((x.shape[1], HIDDEN_SIZE), np.float32), 0.0, [], []
-        inputs = x @ weights[0] + weights[2]
+    def _read(self, x: np.ndarray, real: np.ndarray, weights: list[np.ndarray], learning: bool = True) -> tuple[np.ndarray, list]:
+        """Outputs of all steps and, for learning, the states that led to them."""
+        h, c, past = np.zeros((x.shape[1], HIDDEN_SIZE), np.float32), 0.0, []
+        out = np.zeros((*x.shape[:2], HIDDEN_SIZE), np.float32)
         for t in range(len(x)):
-            z = inputs[t] + h @ weights[1]
+            if t % 256 == 0:
+                inputs = x[t:t + 256] @ weights[0] + weights[2]
+            z = inputs[t % 256] + h @ weights[1]
             i, f, o = (_sigmoid(z[:, k * HIDDEN_SIZE:(k + 1) * HIDDEN_SIZE]) for k in range(3))
             g, old, before = np.tanh(z[:, 3 * HIDDEN_SIZE:]), c, h
             c = (f * old + i * g) * real[t]
             h = o * np.tanh(c)
-            past.append((i, f, o, g, old, c, before))
-            out.append(h)
-        return np.array(out), past
+            if learning:
+                past.append((i, f, o, g, old, c, before))
+            out[t] = h
+        return out, past
 
     def _slopes(self, x: np.ndarray, real: np.ndarray, weights: list[np.ndarray], past: list, back: np.ndarray) -> list[np.ndarray]:
         """Gradients of a reading, from those of its outputs, back through time."""
@@ -132,8 +186,9 @@ class BlockLabeller:
         return [np.tensordot(x, dz, ((0, 1), (0, 1))), of_state, dz.sum((0, 1))]
 
     def scores(self, x: np.ndarray, real: np.ndarray) -> np.ndarray:
-        ahead, back = self._read(x, real, self.weights[:3])[0], self._read(x[::-1], real[::-1], self.weights[3:6])[0]
-        return np.concatenate([ahead, back[::-1]], 2) @ self.weights[6] + self.weights[7]
+        ahead = self._read(x, real, self.weights[:3], False)[0] @ self.weights[6][:HIDDEN_SIZE]
+        back = self._read(x[::-1], real[::-1], self.weights[3:6], False)[0] @ self.weights[6][HIDDEN_SIZE:]
+        return ahead + back[::-1] + self.weights[7]
 
     def train(self, pages: list[tuple[np.ndarray, np.ndarray]], steps: int = 250, batch: int = 48, seed: int = 5) -> None:
         """Adam on random batches of (vectors, labels)."""
@@ -167,15 +222,16 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, real
 
 
-def training_pages(pages: list[str], seed: int = 1, longest: int = 60) -> list[tuple[np.ndarray, np.ndarray]]:
+def training_pages(pages: list[str], seed: int = 1, longest: int = 60, most: int = 500) -> list[tuple[np.ndarray, np.ndarray]]:
     """Labelled block sequences from pages that mark their article, each also with other usual markup.
 
     The article's container is replaced by any of ARTICLES, and blocks in containers of OTHERS are
-    put before, after and inside it, with texts taken from anywhere on the page.
+    put before, after and inside it, with texts taken from anywhere on the page.  At most ``most``
+    blocks of a page and ``longest - 20`` of its article are learnt from.
     """
     rng, out = np.random.default_rng(seed), []
     for page in pages:
-        blocks = leaf_blocks(page)
+        blocks = leaf_blocks(page, most)
         inside = [b for b in blocks if "article" in b[1]][:longest - 20]
         if not inside or len(inside) == len(blocks):
             continue
@@ -197,7 +253,7 @@ def training_pages(pages: list[str], seed: int = 1, longest: int = 60) -> list[t
                 text = [((t, main + tags[tags.index("article") + 1:], links), True) for t, tags, links in inside]
                 cut = int(rng.integers(1, len(text) + 1))
                 rows = [*others(main[:2]), *text[:cut], *others(main), *text[cut:], *others(main[:2])]
-            out.append((block_vectors([b for b, _ in rows]), np.array([label for _, label in rows], np.float32)))
+            out.append((block_vectors([(text, _bins(tags), links) for (text, tags, links), _ in rows]), np.array([label for _, label in rows], np.float32)))
     return out
 
 
@@ -218,19 +274,23 @@ def fit_labeller(pages: DataFrame, markup: str = "html", id_col: str = "page_id"
 
 
 def extract_main_text(pages: DataFrame, model: BlockLabeller, markup: str = "html", keep: tuple[str, ...] = ("page_id", "url"),
-                      together: int = 128) -> DataFrame:
+                      together: int = 128, cells: int = 1 << 14) -> DataFrame:
     """Columns ``keep``, ``text`` and ``n_chars`` of every page.
 
     ``text`` joins the blocks labelled as article by line feeds, in page order and in full; within a
     block, white space is one space.  It is empty for a null page or one without article blocks.
+    Pages of like length are read side by side: at most ``together``, and as many as fill ``cells``
+    blocks with those that pad the shorter ones.  A longer page is read by itself, as a whole.
     """
     def compute(block: TextBlock) -> dict[str, pa.Array]:
-        found = [leaf_blocks(t.decode()) for t in block.texts()]
-        order = sorted((i for i, b in enumerate(found) if b), key=lambda i: len(found[i]))
+        found = [parse_blocks(t.decode()) for t in block.texts()]
+        order = sorted((i for i, b in enumerate(found) if b), key=lambda i: len(found[i]), reverse=True)
         texts = [""] * len(found)
-        for k in range(0, len(order), together):
-            group = order[k:k + together]
-            labels = model.scores(*padded([block_vectors(found[i]) for i in group])) > 0
+        while order:
+            side_by_side = max(1, min(together, cells // len(found[order[0]])))
+            group, order = order[:side_by_side], order[side_by_side:]
+            vectors = [block_vectors([(text, path.bins, links) for text, path, links in found[i]]) for i in group]
+            labels = model.scores(*padded(vectors)) > 0
             for column, i in enumerate(group):
                 texts[i] = "\n".join(b[0] for b, main in zip(found[i], labels[:, column].tolist()) if main)
         return {"text": pa.array(texts, pa.string()), "n_chars": pa.array(list(map(len, texts)), pa.int64())}

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+import time
 
-from tablefit.llm.page_text import extract_main_text, fit_labeller, leaf_blocks
+import pytest
+
+from tablefit.llm.page_text import extract_main_text, fit_labeller, leaf_blocks, parse_blocks
 
 
 def test_blocks():
@@ -16,6 +19,26 @@ def test_blocks():
     assert leaf_blocks("") == [] and leaf_blocks("<!-- open") == [] and leaf_blocks("a < b")[0][0] == "a < b"
 
 
+@pytest.mark.parametrize("page, n_blocks", [
+    ("<p>start" + "<a" * 500_000, 1), ('<p>start<b x="' * 100_000, 1), ("<!" * 500_000, 0), ("<script" * 200_000, 0),
+    ("<div>x" * 100_000, 100_000), ("<div>" * 200_000 + "</p>" * 200_000 + "x", 1), ("<p>x</p>" * 100_000, 100_000),
+    ("<p class='a" * 100_000 + "x", 1), ("</script " * 100_000 + "x", 1)], ids=range(9))
+def test_broken_and_long_pages_are_read_once(page, n_blocks):
+    began = time.monotonic()
+    assert len(parse_blocks(page)) == n_blocks
+    assert time.monotonic() - began < 10
+
+
+def test_page_of_many_blocks(spark):
+    # A made-up page with 50,000 paragraphs, next to short ones.
+    story = [f"Sentence number {i} tells some more of the story." for i in range(50_000)]
+    pages = spark.createDataFrame([(0, "<nav><a>Home</a></nav><article><p>" + "<p>".join(story) + "</article>", "u")] +
+                                  [(i, f"<article><p>{story[i]}</article>", "u") for i in range(1, 40)], "page_id long, html string, url string")
+    got = {r.page_id: r.text for r in extract_main_text(pages, fit_labeller(pages)).collect()}
+    found = got[0].split("\n")
+    assert len(found) >= 49_900 and set(found) <= {"Home", *story}
+
+
 def test_main_text(spark, mid_dir):
     pages = spark.read.parquet(f"{mid_dir}/pages.parquet")
     model = fit_labeller(pages)
