@@ -1,9 +1,11 @@
 """Tables that hold the latest version of every id and are brought up to date in place.
 
-Rows lie in buckets by a hash of their id.  An upsert reads and rewrites only the buckets that its rows
-fall in.  Every write of a bucket makes a new version of it under ``_version=<n>``, and a small index
-written last says which version of each bucket counts, so readers and restarted jobs see either all of
-an upsert or nothing of it.  Older versions stay in the table's folder.
+Rows lie in buckets by a hash of their id.  An upsert adds a run of rows, under ``_version=<n>``, to every
+bucket that its rows fall in, and takes up the bucket's earlier runs as long as they are not larger than
+what it writes.  So a bucket has few runs, and however many upserts bring a table's rows, each row is
+rewritten about as often as the table doubles.  A small index written last says which runs count, so
+readers and restarted jobs see either all of an upsert or nothing of it.  Older runs stay in the table's
+folder.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ class KeyedTable:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.store.path(self.name), *parts)
 
-    def _index(self) -> tuple[int, dict[int, int]]:
-        """Number of the last finished upsert, and the version that counts of every bucket."""
+    def _index(self) -> tuple[int, dict[int, list[tuple[int, int]]]]:
+        """Number of the last finished upsert, and every bucket's runs: their versions and rows, oldest first."""
         spark = self.store.spark
         pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path("index", "*", "_SUCCESS"))
         fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,10 +43,13 @@ class KeyedTable:
             return 0, {}
         index = spark.read.parquet(self._path("index", str(max(done)))).collect()
         self.buckets = index[0]["buckets"]
-        return max(done), {r["bucket"]: r["version"] for r in index}
+        runs: dict[int, list[tuple[int, int]]] = {}
+        for r in sorted(index, key=lambda r: r["version"]):
+            runs.setdefault(r["bucket"], []).append((r["version"], r["n_rows"]))
+        return max(done), runs
 
-    def _rows(self, versions: dict[int, int], buckets: set[int]) -> DataFrame | None:
-        paths = [self._path("rows", f"_version={versions[b]}", f"_bucket={b}") for b in sorted(buckets & versions.keys())]
+    def _rows(self, runs: dict[int, list[tuple[int, int]]]) -> DataFrame | None:
+        paths = [self._path("rows", f"_version={v}", f"_bucket={b}") for b in sorted(runs) for v, _ in runs[b]]
         if not paths:
             return None
         rows = self.store.spark.read.option("basePath", self._path("rows")).parquet(*paths)
@@ -52,26 +57,37 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame) -> None:
         """Bring in ``batch``; of several versions of an id, the table keeps the one loaded last."""
-        last, versions = self._index()
+        last, runs = self._index()
         bucket = F.pmod(F.xxhash64(self.id_col), F.lit(self.buckets)).cast("int")
-        touched = {r[0] for r in batch.select(bucket.alias("b")).distinct().collect()}
-        if not touched:
+        sizes = {r["b"]: r["count"] for r in batch.groupBy(bucket.alias("b")).count().collect()}
+        if not sizes:
             return
-        old = self._rows(versions, touched)
+        taken: dict[int, list[tuple[int, int]]] = {}
+        for b, n in sizes.items():
+            kept = runs.setdefault(b, [])
+            while kept and kept[-1][1] <= n:
+                taken.setdefault(b, []).append(kept.pop())
+                n += taken[b][-1][1]
+            kept.append((last + 1, n))
+        old = self._rows(taken)
         if old is not None:
             batch = old.select(*[F.col(f.name).cast(f.dataType) for f in batch.schema]).unionByName(batch)
         merged = current_rows(batch, self.id_col)
         parts = ["_bucket"] + ([self.split_by] if self.split_by else [])
         (merged.withColumn("_bucket", bucket).repartition("_bucket").write.mode("overwrite").partitionBy(*parts)
          .parquet(self._path("rows", f"_version={last + 1}")))
-        versions |= dict.fromkeys(touched, last + 1)
-        (self.store.spark.createDataFrame([(b, v, self.buckets) for b, v in versions.items()],
-                                          "bucket int, version int, buckets int").coalesce(1)
+        (self.store.spark.createDataFrame([(b, v, n, self.buckets) for b, own in runs.items() for v, n in own],
+                                          "bucket int, version int, n_rows long, buckets int").coalesce(1)
          .write.mode("overwrite").parquet(self._path("index", str(last + 1))))
 
     def read(self) -> DataFrame:
         """The table as of the last finished upsert."""
-        _, versions = self._index()
-        if not versions:
+        _, runs = self._index()
+        if not runs:
             raise FileNotFoundError(f"table {self.name} has no rows yet")
-        return self._rows(versions, set(versions))
+        whole = self._rows({b: own for b, own in runs.items() if len(own) == 1})
+        split = self._rows({b: own for b, own in runs.items() if len(own) > 1})
+        if split is None:
+            return whole
+        latest = current_rows(split, self.id_col)
+        return latest if whole is None else whole.unionByName(latest)

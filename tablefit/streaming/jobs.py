@@ -115,7 +115,7 @@ def _point_status(points: DataFrame, datasets: DataFrame) -> DataFrame:
 
 
 def stream_load_cluster_points(spark: SparkSession, base_dir: str, store: TableStore | None = None,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Latest version of every clustering point with its status: 'ok', 'bad_width' or 'invalid'.
 
     Every micro-batch brings the table up to date; its clean and quarantined points lie in separate
@@ -127,7 +127,7 @@ def stream_load_cluster_points(spark: SparkSession, base_dir: str, store: TableS
     datasets = t.datasets
 
     def handle(batch: DataFrame, epoch: int):
-        checked = _point_status(current_rows(batch.select(*_PT_COLS), "point_id"), datasets)
+        checked = _point_status(batch.select(*_PT_COLS), datasets)
         table.upsert(checked.select(*_PT_COLS, "status", (F.col("status") == "ok").alias("clean")))
 
     run_available(spark, t.stream("cluster_points", files_per_batch), handle,

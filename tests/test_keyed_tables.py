@@ -60,6 +60,19 @@ def test_small_batches_rewrite_few_buckets_and_stopped_ones_none(spark, monkeypa
     assert table.read().where("id = 1 and v = 9").count() == 1
 
 
+def test_rows_written_do_not_grow_with_the_square_of_the_batches(spark):
+    store, t0 = TableStore(spark), dt.datetime(2026, 1, 1)
+    for b in range(8):
+        ids = [*range(20 * b, 20 * b + 20)] + [0] * (b > 0)
+        rows = [(i, float(b), [], t0 + dt.timedelta(minutes=b)) for i in ids]
+        KeyedTable(store, "t", "id", buckets=1).upsert(spark.createDataFrame(rows, SCHEMA))
+    got = {r["id"]: r["v"] for r in KeyedTable(store, "t", "id").read().collect()}
+    assert got == {i: 7.0 if i == 0 else float(i // 20) for i in range(160)}
+    assert KeyedTable(store, "t", "id").read().count() == 160
+    written = spark.read.parquet(os.path.join(store.path("t"), "rows")).count()
+    assert written <= 3 * 167  # 20 or 21 rows a batch; rewriting the whole table each time makes 720
+
+
 def test_streamed_points_are_current_after_every_run(spark, odd_dir):
     import pyarrow.parquet as pq
     folder, files = split_copy(odd_dir, "cluster_points", 3)

@@ -83,6 +83,18 @@ def test_stopped_stream_resumes_without_loss_or_repeat(spark, odd_dir):
     assert_same(again, duck_rows(duck(odd_dir), CURRENT_WITH_VALID_SQL), key=["row_id"])
 
 
+def test_a_table_in_many_files_is_one_arrival(spark, odd_dir):
+    folder, files = split_copy(odd_dir, "cluster_points", 5)
+    for path, part in files:
+        pq.write_table(part, path)
+    store = TableStore(spark)
+    got = jobs.stream_load_cluster_points(spark, folder, store=store)
+    commits = os.listdir(os.path.join(store.path("_checkpoint_points"), "commits"))
+    assert [c for c in commits if c.isdigit()] == ["0"]
+    by_file = jobs.stream_load_cluster_points(spark, folder, store=TableStore(spark), files_per_batch=1)
+    assert_same(got, (by_file.columns, [tuple(r) for r in by_file.collect()]), key=["point_id"])
+
+
 def test_device_counts_match_sql(spark, odd_dir):
     assert_same(jobs.device_point_counts(spark, odd_dir), duck_rows(duck(odd_dir), DEVICE_SQL),
                 key=["device", "obs_date"])
