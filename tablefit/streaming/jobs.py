@@ -136,7 +136,7 @@ def stream_load_cluster_points(spark: SparkSession, base_dir: str, store: TableS
 
 
 def stream_cluster_assign(spark: SparkSession, base_dir: str, store: TableStore | None = None,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Nearest starting centroid of every streamed point, per start on its dataset.
 
     Each micro-batch assigns its latest valid versions and marks every version
@@ -171,9 +171,10 @@ def stream_cluster_assign(spark: SparkSession, base_dir: str, store: TableStore
                       store.path("_checkpoint_assign"))
     finally:
         starts.unpersist()
-    cur = log.latest(["start_id", "point_id"])
+    # Dealt out by point once, which serves both steps; a copy that came again left the same assignment twice.
     last = F.max("loaded_at").over(Window.partitionBy("point_id"))
-    out = cur.withColumn("_last", last).where("valid and loaded_at = _last").select("start_id", "point_id", F.col("cluster").cast("int"), "distance")
+    out = (log.read().withColumn("_last", last).where("valid and loaded_at = _last")
+           .dropDuplicates(["start_id", "point_id"]).select("start_id", "point_id", "cluster", "distance"))
     return store.write(out, "stream_assignments")
 
 
@@ -256,7 +257,7 @@ def windowed_loss_monitor(spark: SparkSession, base_dir: str, store: TableStore
 
 
 def device_point_counts(spark: SparkSession, base_dir: str, store: TableStore | None = None,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Points per sending device (trimmed, lower case) and UTC day, and how many were malformed.
 
     Only the latest version of each point counts, valid or not.

@@ -73,26 +73,35 @@ def test_stopped_stream_resumes_without_loss_or_repeat(spark, odd_dir):
     store = TableStore(spark, run="resume-test")
     for path, part in files[:2]:
         pq.write_table(part, path)
-    first = jobs.stream_dataset_stats(spark, folder, store=store).count()
+    first = jobs.stream_dataset_stats(spark, folder, store=store, files_per_batch=1).count()
     assert first > 0
     for path, part in files[2:]:
         pq.write_table(part, path)
-    got = jobs.stream_dataset_stats(spark, folder, store=store)
+    got = jobs.stream_dataset_stats(spark, folder, store=store, files_per_batch=1)
     assert_same(got, duck_rows(duck(odd_dir), STATS_SQL), key=["dataset_id"])
-    again = jobs.stream_load_regression_rows(spark, folder, store=TableStore(spark, run="split-once"))
+    again = jobs.stream_load_regression_rows(spark, folder, store=TableStore(spark, run="split-once"), files_per_batch=1)
     assert_same(again, duck_rows(duck(odd_dir), CURRENT_WITH_VALID_SQL), key=["row_id"])
 
 
-def test_a_table_in_many_files_is_one_arrival(spark, odd_dir):
-    folder, files = split_copy(odd_dir, "cluster_points", 5)
-    for path, part in files:
+ARRIVALS = [
+    (jobs.stream_load_cluster_points, "cluster_points", "_checkpoint_points", ["point_id"]),
+    (jobs.stream_cluster_assign, "cluster_points", "_checkpoint_assign", ["start_id", "point_id"]),
+    (jobs.device_point_counts, "cluster_points", "_checkpoint_devices", ["device", "obs_date"]),
+]
+
+
+@pytest.mark.parametrize("job,table,checkpoint,key", ARRIVALS, ids=[c[0].__name__ for c in ARRIVALS])
+def test_a_table_in_many_files_is_one_arrival(spark, odd_dir, job, table, checkpoint, key):
+    folder, files = split_copy(odd_dir, table, 3)
+    for i, (path, part) in enumerate(files):
         pq.write_table(part, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
     store = TableStore(spark)
-    got = jobs.stream_load_cluster_points(spark, folder, store=store)
-    commits = os.listdir(os.path.join(store.path("_checkpoint_points"), "commits"))
+    got = job(spark, folder, store=store)
+    commits = os.listdir(os.path.join(store.path(checkpoint), "commits"))
     assert [c for c in commits if c.isdigit()] == ["0"]
-    by_file = jobs.stream_load_cluster_points(spark, folder, store=TableStore(spark), files_per_batch=1)
-    assert_same(got, (by_file.columns, [tuple(r) for r in by_file.collect()]), key=["point_id"])
+    by_file = job(spark, folder, store=TableStore(spark), files_per_batch=1)
+    assert_same(got, (by_file.columns, [tuple(r) for r in by_file.collect()]), key=key)
 
 
 def test_device_counts_match_sql(spark, odd_dir):
@@ -142,7 +151,7 @@ def test_window_monitor_counts_rows_that_come_after_their_window_closed(spark, o
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
     store = TableStore(spark)
     got = {(r.start_id, r.window_start): (r.n, r.loss, r.dropped)
-           for r in jobs.windowed_loss_monitor(spark, folder, store=store).collect()}
+           for r in jobs.windowed_loss_monitor(spark, folder, store=store, files_per_batch=1).collect()}
     want = brute_windows(spark, odd_dir)
     assert got.keys() == want.keys() and sum(v[2] for v in want.values()) > 0
     for k, (n, loss, dropped) in want.items():
@@ -221,7 +230,8 @@ def test_stats_follow_retractions_and_recount_ranges(spark):
         })
         pq.write_table(table, os.path.join(folder, f"regression_rows-{i:03d}.parquet"))
         os.utime(os.path.join(folder, f"regression_rows-{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
-    got = {r.dataset_id: r for r in jobs.stream_dataset_stats(spark, folder, store=TableStore(spark)).collect()}
+    stats = jobs.stream_dataset_stats(spark, folder, store=TableStore(spark), files_per_batch=1)
+    got = {r.dataset_id: r for r in stats.collect()}
 
     every = pd.DataFrame([r for b in batches for r in b], columns=["row_id", "dataset_id", "x", "y", "loaded_at"])
     cur = every.sort_values("loaded_at").groupby("row_id").tail(1)
