@@ -26,7 +26,7 @@ _REG_COLS = ["row_id", "dataset_id", "x", "y", "observed_at", "loaded_at"]
 _PT_COLS = ["point_id", "dataset_id", "coords", "device", "observed_at", "loaded_at"]
 
 
-def _regression_versions(spark: SparkSession, base_dir: str, store: TableStore, files_per_batch: int = 1,
+def _regression_versions(spark: SparkSession, base_dir: str, store: TableStore, files_per_batch: int | None = None,
                        on_batch=None) -> EpochLog:
     """Stream regression_rows into a log of per-batch latest versions."""
     t = Tables(spark, base_dir)
@@ -72,7 +72,7 @@ def _dataset_stats(cur: DataFrame) -> DataFrame:
 
 
 def stream_dataset_stats(spark: SparkSession, base_dir: str, store: TableStore | None = None,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Per-dataset count and feature summaries over the latest valid version of every sample.
 
     After every micro-batch the summaries of the datasets it touched (those of
@@ -90,13 +90,11 @@ def stream_dataset_stats(spark: SparkSession, base_dir: str, store: TableStore |
         ids = batch.select("row_id").distinct()
         left = (log.read().where(F.col("_epoch") < epoch).join(ids, "row_id", "left_semi")
                 .select("dataset_id"))
-        touched = batch.select("dataset_id").unionByName(left).distinct()
-        cur = log.latest(["row_id"]).join(bounded_broadcast(touched), "dataset_id")
-        fresh = _dataset_stats(cur)
-        empty = touched.join(fresh, "dataset_id", "left_anti").select(
-            "dataset_id", F.lit(0).cast("bigint").alias("n"), *[F.lit(None).cast("double").alias(c)
-                                                                for c in ("mean_x", "mean_y", "min_x", "max_x")])
-        stats.write(fresh.unionByName(empty).withColumn("epoch", F.lit(epoch)), epoch)
+        touched = batch.select("dataset_id").unionByName(left).distinct().cache()
+        fresh = _dataset_stats(log.latest(["row_id"]).join(bounded_broadcast(touched), "dataset_id"))
+        # A dataset that has no valid row left gets a summary of zero rows.
+        stats.write(touched.join(fresh, "dataset_id", "left").fillna(0, "n").withColumn("epoch", F.lit(epoch)), epoch)
+        touched.unpersist()
 
     _regression_versions(spark, base_dir, store, files_per_batch, on_batch)
     latest = (stats.read().drop("_epoch").groupBy("dataset_id")

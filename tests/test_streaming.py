@@ -88,6 +88,7 @@ ARRIVALS = [
     (jobs.stream_cluster_assign, "cluster_points", "_checkpoint_assign", ["start_id", "point_id"]),
     (jobs.device_point_counts, "cluster_points", "_checkpoint_devices", ["device", "obs_date"]),
     (jobs.stream_load_regression_rows, "regression_rows", "_checkpoint_regression", ["row_id"]),
+    (jobs.stream_dataset_stats, "regression_rows", "_checkpoint_regression", ["dataset_id"]),
 ]
 
 
