@@ -192,7 +192,7 @@ def _window_losses(rows: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def windowed_loss_monitor(spark: SparkSession, base_dir: str, store: TableStore | None = None,
-                          files_per_batch: int = 1, flush_at_end: bool = True) -> DataFrame:
+                          files_per_batch: int | None = None, flush_at_end: bool = True) -> DataFrame:
     """Loss of every one-feature start per hour of observation, each hour emitted once when it closes.
 
     A window [h, h + 1 hour) closes six hours after it ends, by the arrival clock (greatest loaded_at so

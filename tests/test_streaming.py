@@ -89,6 +89,7 @@ ARRIVALS = [
     (jobs.device_point_counts, "cluster_points", "_checkpoint_devices", ["device", "obs_date"]),
     (jobs.stream_load_regression_rows, "regression_rows", "_checkpoint_regression", ["row_id"]),
     (jobs.stream_dataset_stats, "regression_rows", "_checkpoint_regression", ["dataset_id"]),
+    (jobs.windowed_loss_monitor, "regression_rows", "_checkpoint_windows", ["start_id", "window_start"]),
 ]
 
 
