@@ -20,6 +20,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,10 @@ CHUNK_BYTES = 64 * 1024 * 1024
 
 STEP_SCHEMA = ("start_id long, step int, w array<double>, b double, loss double, is_final boolean, "
                "status string, n_rows long, steps_done int")
-STEP_COLUMNS = ["start_id", "step", "w", "b", "loss", "is_final", "status", "n_rows", "steps_done"]
+STEP_ARROW_SCHEMA = pa.schema([
+    ("start_id", pa.int64()), ("step", pa.int32()), ("w", pa.list_(pa.float64())), ("b", pa.float64()),
+    ("loss", pa.float64()), ("is_final", pa.bool_()), ("status", pa.string()), ("n_rows", pa.int64()),
+    ("steps_done", pa.int32())])
 BLOCK_SCHEMA = "start_id long, dataset_id long, seed long, n long, m long, lo int, hi int"
 POSITION_SCHEMA = "start_id long, dataset_id long, idx long"
 
@@ -69,33 +73,44 @@ def _descend(p: dict, lo: int, hi: int, w, b, gradient_of, out: list):
     return w, b, "ok", hi
 
 
+def _positions_of_steps(seed: int, n: int, m: int, lo: int, hi: int) -> np.ndarray:
+    """Distinct positions that steps [lo, hi) draw, in order, without holding more draws than there are rows."""
+    if m == n:
+        return np.arange(n)
+    draws = BatchDraws(seed, n, m)
+    if m * (hi - lo) <= n:
+        return np.unique(np.concatenate([draws.positions(s) for s in range(lo, hi)]))
+    seen = np.zeros(n, dtype=bool)
+    for s in range(lo, hi):
+        seen[draws.positions(s)] = True
+    return np.flatnonzero(seen)
+
+
 def _drawn_positions(blocks):
     """Distinct positions drawn by each block of steps: rows (start_id, dataset_id, idx)."""
     for pdf in blocks:
         for r in pdf.itertuples(index=False):
-            draws = BatchDraws(r.seed, r.n, r.m)
-            seen = np.unique(np.concatenate([draws.positions(s) for s in range(r.lo, r.hi)]))
+            seen = _positions_of_steps(r.seed, r.n, r.m, r.lo, r.hi)
             yield pd.DataFrame({"start_id": r.start_id, "dataset_id": r.dataset_id, "idx": seen.astype(np.int64)})
 
 
 def _fold_steps(runs: dict[int, dict], logistic: bool):
-    """Folds a run of steps of one start over the rows those steps draw."""
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("idx")
-        p = runs[int(pdf["start_id"].iloc[0])]
-        idx = pdf["idx"].to_numpy()
-        X = np.vstack(pdf["features"].to_numpy())
-        y = pdf["y"].to_numpy(dtype=np.float64)
+    """Folds a run of steps of one start over the rows those steps draw, held as plain numbers."""
+    def fold(rows: pa.Table) -> pa.Table:
+        p = runs[rows["start_id"][0].as_py()]
+        order = np.argsort(rows["idx"].to_numpy())
+        idx, y = rows["idx"].to_numpy()[order], rows["y"].to_numpy()
+        X = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(order), -1)
         draws = BatchDraws(p["seed"], p["n"], p["m"])
 
         def gradient_of(s, w, b, want):
-            at = np.searchsorted(idx, draws.positions(s))
+            at = order[np.searchsorted(idx, draws.positions(s))]
             return _batch_update(X[at], y[at], w, b, logistic, p["squared"], want)
 
         out: list = []
         w, b, status, done = _descend(p, p["lo"], p["hi"], np.array(p["w"]), p["b"], gradient_of, out)
         out.append((p["start_id"], done, w.tolist(), b, None, True, status, p["n"], done))
-        return pd.DataFrame(out, columns=STEP_COLUMNS)
+        return pa.Table.from_pylist([dict(zip(STEP_ARROW_SCHEMA.names, r)) for r in out], STEP_ARROW_SCHEMA)
     return fold
 
 
@@ -196,5 +211,6 @@ def _next_steps(spark: SparkSession, pool: DataFrame, live: list[dict], logistic
         cuts = [lo, *range((lo // STEPS_PER_BLOCK + 1) * STEPS_PER_BLOCK, hi, STEPS_PER_BLOCK), hi]
         blocks += [(p["start_id"], p["dataset_id"], p["seed"], p["n"], p["m"], a, b) for a, b in zip(cuts, cuts[1:])]
     drawn = (spark.createDataFrame(blocks, BLOCK_SCHEMA).mapInPandas(_drawn_positions, POSITION_SCHEMA).distinct())
-    return (per_group_tasks(drawn.join(pool, ["dataset_id", "idx"]), "start_id", len(live))
-            .groupBy("start_id").applyInPandas(_fold_steps(runs, logistic), STEP_SCHEMA))
+    rows = drawn.join(pool, ["dataset_id", "idx"]).select("start_id", "idx", "features", "y")
+    return (per_group_tasks(rows, "start_id", len(live))
+            .groupBy("start_id").applyInArrow(_fold_steps(runs, logistic), STEP_SCHEMA))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablefit.operators.cleaning import clean_labelled
+from tablefit.operators.sampling import BatchDraws
 from tablefit.plans import clustering, samples
+from tablefit.plans.minibatch import _drawn_positions
 from tablefit.sources.tables import Tables
 
 
@@ -54,3 +59,17 @@ def test_agreement_counts_pairs_treated_alike(spark, name, request):
             continue
         alike = (a[:, None] == a) == (b[:, None] == b)
         assert r["agreement"] == pytest.approx((alike.sum() - len(a)) / (len(a) * (len(a) - 1)), abs=1e-12)
+
+
+@pytest.mark.parametrize("n,m", [(50_000, 50_000), (50_000, 20_000), (50_000, 10)])
+def test_finding_drawn_rows_takes_memory_by_rows_not_by_draws(n, m):
+    block = pd.DataFrame([(1, 2, 7, n, m, 0, 200)], columns=["start_id", "dataset_id", "seed", "n", "m", "lo", "hi"])
+    tracemalloc.start()
+    found = next(_drawn_positions([block]))["idx"].to_numpy()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    draws, seen = BatchDraws(7, n, m), np.zeros(n, dtype=bool)
+    for s in range(200):
+        seen[draws.positions(s)] = True
+    assert np.array_equal(found, np.flatnonzero(seen))
+    assert peak < 100 * n
